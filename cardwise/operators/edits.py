@@ -31,7 +31,7 @@ EDITABLE_FIELDS = {
 EDIT_COLUMNS = ("edit_seq", "ssn", "field", "new_value", "accepted", "reason")
 
 
-def normalize_edits(edits: DataFrame, customers: DataFrame) -> DataFrame:
+def normalize_edits(edits: DataFrame, customers: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each distinct edit_seq with its normalized value, ``accepted`` and ``reason``.
 
     Reasons, first that applies: not_editable, unknown_customer, missing_value,
@@ -39,7 +39,7 @@ def normalize_edits(edits: DataFrame, customers: DataFrame) -> DataFrame:
     """
     field, value = F.col("field"), F.col("new_value")
     known = customers.select(F.col("ssn").cast("long").alias("_known_ssn")).distinct()
-    one_each = edits.dropDuplicates(["edit_seq"])
+    one_each = edits.dropDuplicates(["edit_seq"]) if dedupe else edits
     tagged = one_each.join(known, one_each.ssn == known._known_ssn, "left")
     invalid = (
         F.when(field == "CUST_PHONE", F.length(ascii_digits(value)) != 10)
@@ -92,9 +92,14 @@ def latest_accepted(normalized: DataFrame) -> DataFrame:
     )
 
 
-def apply_edits(customers: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Customers with their accepted edits applied; edited customers get the latest edited_at."""
-    latest = latest_accepted(normalized)
+def apply_edits(customers: DataFrame, normalized: DataFrame | None, latest: DataFrame | None = None) -> DataFrame:
+    """Customers with their accepted edits applied; edited customers get the latest edited_at.
+
+    ``latest`` may be given instead of ``normalized``: the per-customer result of
+    ``latest_accepted``, as a streaming job keeps it.
+    """
+    if latest is None:
+        latest = latest_accepted(normalized)
     renamed = latest.select(
         "ssn", "_stamp",
         *[F.col(c).alias(f"_new_{c}") for c in EDITABLE_FIELDS.values()],

@@ -36,8 +36,11 @@ def _complete_array(body: Column) -> Column:
     return body.rlike(r"^[ \t\r\n]*\[") & body.rlike(r"\][ \t\r\n]*\z")
 
 
-def classify_responses(feed: DataFrame) -> DataFrame:
-    """One row per response: fetch_id, url, status_code, outcome and object_count."""
+def with_outcome(feed: DataFrame) -> DataFrame:
+    """The responses with ``outcome`` (loaded, http_error, malformed) and ``object_count``.
+
+    A projection only, so it works the same on a table and on a stream.
+    """
     elements = _elements(F.col("body"))
     all_objects = F.forall(elements, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
     is_loaded = _complete_array(F.col("body")) & elements.isNotNull() & all_objects
@@ -46,12 +49,17 @@ def classify_responses(feed: DataFrame) -> DataFrame:
         .when(F.coalesce(is_loaded, F.lit(False)), F.lit("loaded"))
         .otherwise(F.lit("malformed"))
     )
-    return feed.select(
-        "fetch_id", "url", "status_code", outcome.alias("outcome"),
-        F.when(outcome == "loaded", F.size(elements)).otherwise(F.lit(0)).cast("long").alias("object_count"),
+    return feed.withColumn("outcome", outcome).withColumn(
+        "object_count",
+        F.when(F.col("outcome") == "loaded", F.size(elements)).otherwise(F.lit(0)).cast("long"),
     )
 
 
+def classify_responses(feed: DataFrame) -> DataFrame:
+    """One row per response: fetch_id, url, status_code, outcome and object_count."""
+    return with_outcome(feed).select("fetch_id", "url", "status_code", "outcome", "object_count")
+
+
 def integer_text(value: Column) -> Column:
     """An integer written as a JSON number or as text; anything else gives NULL."""
     return F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim(value).try_cast("long"))
@@ -59,9 +67,8 @@ def integer_text(value: Column) -> Column:
 
 def feed_objects(feed: DataFrame) -> DataFrame:
     """Objects of loaded responses: fetch_id, fetched_at, position and the object (VARIANT)."""
-    outcomes = classify_responses(feed).select("fetch_id", "outcome")
     return (
-        feed.join(outcomes.where(F.col("outcome") == "loaded"), "fetch_id", "left_semi")
+        with_outcome(feed).where(F.col("outcome") == "loaded")
         .select("fetch_id", "fetched_at", F.posexplode(_elements(F.col("body"))).alias("position", "obj"))
     )
 
@@ -104,8 +111,7 @@ def flatten_feed(feed: DataFrame, pass_through: bool = True) -> DataFrame:
 
 def quarantined_responses(feed: DataFrame) -> DataFrame:
     """Responses that were not loaded, with the reason and the response itself."""
-    outcomes = classify_responses(feed).where(F.col("outcome") != "loaded").select("fetch_id", "outcome")
-    return feed.join(outcomes, "fetch_id").select(
+    return with_outcome(feed).where(F.col("outcome") != "loaded").select(
         "fetch_id", "url", "status_code", "fetched_at", F.col("outcome").alias("reason"), "body"
     )
 

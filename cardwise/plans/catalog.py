@@ -69,22 +69,29 @@ def raw_card_warehouse(spark: SparkSession, source_dir: str) -> CardWarehouse:
     )
 
 
-def write_tables(wh: CardWarehouse, target: str) -> None:
-    """Write the five tables of a warehouse version under ``target`` (overwriting)."""
-    wh.customers.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{target}/customers")
-    wh.branches.select(*BRANCH_COLUMNS).write.mode("overwrite").parquet(f"{target}/branches")
-    spark = wh.customers.sparkSession
-    # Files per month grow with the cluster's shuffle width, so one busy month is
-    # written by many tasks instead of one.
+def write_month_partitioned(transactions: DataFrame, path: str) -> None:
+    """Write transactions partitioned by txn_year and txn_month of ``timeid``.
+
+    Files per month grow with the cluster's shuffle width, so one busy month is
+    written by many tasks instead of one.
+    """
+    spark = transactions.sparkSession
     files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
     salt = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
     (
-        with_month_partition(wh.transactions.select(*TRANSACTION_COLUMNS))
+        with_month_partition(transactions)
         .repartition("txn_year", "txn_month", salt)
         .write.mode("overwrite")
         .partitionBy("txn_year", "txn_month")
-        .parquet(f"{target}/transactions")
+        .parquet(path)
     )
+
+
+def write_tables(wh: CardWarehouse, target: str) -> None:
+    """Write the five tables of a warehouse version under ``target`` (overwriting)."""
+    wh.customers.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{target}/customers")
+    wh.branches.select(*BRANCH_COLUMNS).write.mode("overwrite").parquet(f"{target}/branches")
+    write_month_partitioned(wh.transactions.select(*TRANSACTION_COLUMNS), f"{target}/transactions")
     wh.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     wh.summary.coalesce(1).write.mode("overwrite").parquet(f"{target}/summary")
 
@@ -101,16 +108,68 @@ def read_tables(spark: SparkSession, target: str) -> CardWarehouse:
     )
 
 
+class LoadStopped(RuntimeError):
+    """Raised when a load is told to stop after a step (used to exercise restarts)."""
+
+
+LOAD_STEPS = ("customers", "branches", "transactions", "quarantine", "summary")
+
+
+def _write_step(wh: CardWarehouse, step: str, target: str) -> None:
+    if step == "customers":
+        wh.customers.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{target}/customers")
+    elif step == "branches":
+        wh.branches.select(*BRANCH_COLUMNS).write.mode("overwrite").parquet(f"{target}/branches")
+    elif step == "transactions":
+        write_month_partitioned(wh.transactions.select(*TRANSACTION_COLUMNS), f"{target}/transactions")
+    elif step == "quarantine":
+        wh.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    else:
+        wh.summary.coalesce(1).write.mode("overwrite").parquet(f"{target}/summary")
+
+
+def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_after: str | None = None) -> str:
+    """Load the raw card records under ``source_dir`` into the warehouse at ``root``.
+
+    All tables of a load go to ``root/versions/<input fingerprint>``; a step whose
+    folder already has Spark's ``_SUCCESS`` marker is not redone, so a stopped
+    load started again resumes, and a step stopped mid-write is overwritten. Only
+    when every table is written is ``root/_CURRENT`` switched (an atomic rename)
+    to the new version; until then readers keep the previous complete version.
+    Other tables under ``root`` (the loan table) are never touched. Returns the
+    version folder.
+    """
+    use_utc(spark)
+    paths = [table_path(source_dir, n) for n in CARD_SOURCES]
+    version = fs.fingerprint(spark, *paths)
+    target = f"{root}/versions/{version}"
+    if fs.read_text(spark, f"{root}/_CURRENT") == version:
+        return target
+    wh = raw_card_warehouse(spark, source_dir)
+    for step in LOAD_STEPS:
+        if not fs.exists(spark, f"{target}/{step}/_SUCCESS"):
+            _write_step(wh, step, target)
+        if stop_after == step:
+            raise LoadStopped(step)
+    fs.write_text(spark, f"{root}/_CURRENT", version)
+    return target
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    version = fs.read_text(spark, f"{root}/_CURRENT")
+    return f"{root}/versions/{version}" if version else None
+
+
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """The shared-folder warehouse used by the reports for one source folder."""
+    import hashlib
+
+    return f"{shared_dir(spark)}/warehouse/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+
+
 def card_warehouse(spark: SparkSession, source_dir: str) -> CardWarehouse:
     """The loaded card warehouse for the raw records under ``source_dir``.
 
     Loads and writes it on first use for these inputs; later calls read it.
     """
-    use_utc(spark)
-    paths = [table_path(source_dir, n) for n in CARD_SOURCES]
-    target = f"{shared_dir(spark)}/warehouse/{fs.fingerprint(spark, *paths)}"
-    marker = f"{target}/_COMMITTED"
-    if not fs.exists(spark, marker):
-        write_tables(raw_card_warehouse(spark, source_dir), target)
-        fs.write_text(spark, marker, source_dir)
-    return read_tables(spark, target)
+    return read_tables(spark, load_card_warehouse(spark, source_dir, warehouse_root(spark, source_dir)))

@@ -13,8 +13,11 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 _PREFIX_FILES = {"card_warehouse", "normalized_edits", "feed_objects"}
-_EDIT_REPORTS = {"normalize_customer_edits", "apply_customer_edits", "customer_by_ssn", "update_customer_field"}
-_FEED_REPORTS = {"loan_payload_validation", "load_loan_feed", "upsert_loan_applications"}
+_EDIT_REPORTS = {
+    "normalize_customer_edits", "apply_customer_edits", "customer_by_ssn", "update_customer_field",
+    "stream_customer_edits",
+}
+_FEED_REPORTS = {"loan_payload_validation", "load_loan_feed", "upsert_loan_applications", "stream_loan_feed"}
 
 
 def _read(name: str) -> str:

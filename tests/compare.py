@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, (int, float)):
         if isinstance(v, float) and math.isnan(v):
             return None
