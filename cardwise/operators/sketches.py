@@ -2,7 +2,8 @@
 
 Each runs as an ordinary aggregation whose per-group state is a sketch of fixed
 size (quantile summaries, HyperLogLog++ registers, frequent-item counters), so
-memory does not grow with the number of rows in a group.
+memory does not grow with the number of rows in a group, and partial sketches
+merge map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 # Rank error 1/accuracy for percentile_approx; 1/2000 is well inside a 1% bound.
 QUANTILE_ACCURACY = 2000
-# Relative standard deviation of HyperLogLog++; 1% keeps a 5% error bound at five sigma.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog buckets: 2^14 gives about 0.8% relative standard error on
+# large counts, so a 5% bound holds at six sigma; small counts stay in the sketch's
+# exact list and set modes instead of colliding in registers.
+DISTINCT_LG_K = 14
 
 
 def approx_value_quantiles_by_type(t: DataFrame) -> DataFrame:
@@ -29,10 +32,10 @@ def approx_value_quantiles_by_type(t: DataFrame) -> DataFrame:
 
 
 def approx_distinct_cards_per_branch(t: DataFrame) -> DataFrame:
-    """Exact transaction count and HyperLogLog++ estimate of distinct cards per branch."""
+    """Exact transaction count and HyperLogLog (DataSketches) estimate of distinct cards per branch."""
     return t.where(F.col("branch_code").isNotNull()).groupBy("branch_code").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("cust_cc_no", DISTINCT_RSD).cast("double").alias("card_count_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cust_cc_no", DISTINCT_LG_K)).cast("double").alias("card_count_estimate"),
     )
 
 
