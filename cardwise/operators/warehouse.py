@@ -94,13 +94,18 @@ def _quarantine_rows(df: DataFrame, spec: TableSpec, rule: Column, row: Column,
     )
 
 
-def check_table(conformed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
+def check_table(
+    conformed: DataFrame, spec: TableSpec, versions: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split a conformed table into (candidate rows, quarantine, versions).
 
     Candidates have a non-NULL key with one distinct row and no width failure;
     they still carry ``records``, the number of input records behind them.
+    ``versions`` may be given when already computed (for example read back from
+    a staged table), so the key aggregation runs once per load.
     """
-    versions = key_versions(conformed, spec)
+    if versions is None:
+        versions = key_versions(conformed, spec)
     single = versions.where("single").select(
         F.col("lo").alias("row"), "records", width_failures(spec, F.col("lo")).alias("fails")
     )
@@ -146,16 +151,19 @@ def with_month_partition(transactions: DataFrame) -> DataFrame:
 
 
 def load_rules(
-    customers: DataFrame, branches: DataFrame, transactions: DataFrame
+    customers: DataFrame, branches: DataFrame, transactions: DataFrame,
+    versions: dict[str, DataFrame] | None = None,
 ) -> CardWarehouse:
     """Apply the load rules to conformed customers, branches and transactions.
 
     The loaded tables keep a ``records`` column (input records behind each row),
-    which the writer drops.
+    which the writer drops. ``versions`` maps table names to precomputed
+    ``key_versions`` results.
     """
-    cust_ok, cust_q, _ = check_table(customers, CUSTOMERS)
-    br_ok, br_q, _ = check_table(branches, BRANCHES)
-    tx_ok, tx_q, _ = check_table(transactions, TRANSACTIONS)
+    versions = versions or {}
+    cust_ok, cust_q, _ = check_table(customers, CUSTOMERS, versions.get("customers"))
+    br_ok, br_q, _ = check_table(branches, BRANCHES, versions.get("branches"))
+    tx_ok, tx_q, _ = check_table(transactions, TRANSACTIONS, versions.get("transactions"))
 
     cust_keys = cust_ok.select(F.col("ssn").alias("cust_ssn"))
     branch_keys = br_ok.select("branch_code")

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwise.operators.conform import BRANCH_COLUMNS, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
-from cardwise.operators.warehouse import CardWarehouse, build_card_warehouse, with_month_partition
+from cardwise.operators.conform import conform_branches, conform_customers, conform_transactions
+from cardwise.operators.warehouse import (
+    TABLE_SPECS, CardWarehouse, build_card_warehouse, key_versions, load_rules, with_month_partition,
+)
 from cardwise.session import shared_dir, use_utc
 from cardwise.sources import fs
 from cardwise.sources.raw import read_raw, table_path
@@ -69,6 +72,32 @@ def raw_card_warehouse(spark: SparkSession, source_dir: str) -> CardWarehouse:
     )
 
 
+def _conformed(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {
+        "customers": conform_customers(read_raw(spark, source_dir, "customer_records")),
+        "branches": conform_branches(read_raw(spark, source_dir, "branch_records")),
+        "transactions": conform_transactions(read_raw(spark, source_dir, "credit_records")),
+    }
+
+
+def _staged_warehouse(spark: SparkSession, source_dir: str, target: str) -> CardWarehouse:
+    """The warehouse of a load, with each table's key aggregation written once to
+    ``target/_versions/<table>`` and read back by every later step.
+
+    The staged tables cut the lineage (a lost executor recomputes from them, not
+    from the raw files) and keep the one expensive aggregation from running again
+    for the tables, the quarantine and the summary.
+    """
+    conformed = _conformed(spark, source_dir)
+    versions = {}
+    for spec in TABLE_SPECS:
+        path = f"{target}/_versions/{spec.name}"
+        if not fs.exists(spark, f"{path}/_SUCCESS"):
+            key_versions(conformed[spec.name], spec).write.mode("overwrite").parquet(path)
+        versions[spec.name] = spark.read.parquet(path)
+    return load_rules(conformed["customers"], conformed["branches"], conformed["transactions"], versions)
+
+
 def write_month_partitioned(transactions: DataFrame, path: str) -> None:
     """Write transactions partitioned by txn_year and txn_month of ``timeid``.
 
@@ -145,7 +174,7 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     target = f"{root}/versions/{version}"
     if fs.read_text(spark, f"{root}/_CURRENT") == version:
         return target
-    wh = raw_card_warehouse(spark, source_dir)
+    wh = _staged_warehouse(spark, source_dir, target)
     for step in LOAD_STEPS:
         if not fs.exists(spark, f"{target}/{step}/_SUCCESS"):
             _write_step(wh, step, target)
