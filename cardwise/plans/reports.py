@@ -362,3 +362,9 @@ def customer_spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spend_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.spend_anomaly_scores(_wh(spark, source_dir).transactions)
+
+
+def load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records the card warehouse load set aside: table, key, rule broken, the conformed
+    record as JSON and the number of input records behind it."""
+    return card_warehouse(spark, source_dir).quarantine
