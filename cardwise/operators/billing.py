@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.dates import month_of, year_of
 from cardwise.functions.money import exact_sum
-from cardwise.operators.lookups import statement_lines
 
 HEADER_COLUMNS = (
     "first_name", "middle_name", "last_name", "full_street_address", "cust_city", "cust_state",
@@ -22,21 +21,51 @@ HEADER_COLUMNS = (
 )
 
 
+_HALF = 2 ** 31
+_WORD = 2 ** 32
+
+
+def _pack(high, low):
+    """Two 32-bit integers as one long that orders by (high, low)."""
+    return high.cast("long") * F.lit(_WORD) + (low.cast("long") + F.lit(_HALF))
+
+
+def _unpack(packed):
+    return F.shiftright(packed, 32).cast("int"), ((packed.bitwiseAND(F.lit(_WORD - 1))) - F.lit(_HALF)).cast("int")
+
+
 def monthly_statements(t: DataFrame, c: DataFrame, b: DataFrame) -> DataFrame:
-    """Statements per card, year and month: line count, payment due and header."""
-    lines = statement_lines(t.where(F.col("cust_cc_no").isNotNull()), c, b)
-    header = F.struct(*[F.col(h) for h in HEADER_COLUMNS])
-    first = F.struct(F.col("timeid"), F.col("transaction_id"))
+    """Statements per card, year and month: line count, payment due and header.
+
+    Lines are transactions with a card, a date key, a loaded customer and a loaded
+    branch; only key columns meet the big joins (semi-joins). The aggregation
+    keeps the first line's (customer, branch) with ``min_by`` over packed longs, so
+    it is a hash aggregation that combines map-side even for a card with a very
+    large share of all lines; the header details are joined to one row per
+    statement afterwards.
+    """
+    lines = (
+        t.where(F.col("cust_cc_no").isNotNull() & F.col("timeid").isNotNull())
+        .join(c.select(F.col("ssn").alias("cust_ssn")), "cust_ssn", "left_semi")
+        .join(b.select("branch_code"), "branch_code", "left_semi")
+    )
+    first_line = _pack(F.col("timeid").cast("int"), F.col("transaction_id"))
+    header_keys = _pack(F.col("cust_ssn"), F.col("branch_code"))
+    statements = lines.groupBy(
+        "cust_cc_no", year_of(F.col("timeid")).alias("year"), month_of(F.col("timeid")).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        exact_sum(F.col("transaction_value")).alias("payment_due"),
+        F.min_by(header_keys, first_line).alias("h"),
+    )
+    head_ssn, head_branch = _unpack(F.col("h"))
+    cust = c.select(F.col("ssn").alias("_ssn"), *HEADER_COLUMNS[:8])
+    br = b.select(F.col("branch_code").alias("_branch"), *HEADER_COLUMNS[8:])
     return (
-        lines.groupBy(
-            "cust_cc_no", year_of(F.col("timeid")).alias("year"), month_of(F.col("timeid")).alias("month")
-        )
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            exact_sum(F.col("transaction_value")).alias("payment_due"),
-            F.min_by(header, first).alias("h"),
-        )
-        .select("cust_cc_no", "year", "month", "transaction_count", "payment_due", "h.*")
+        statements.select("*", head_ssn.alias("_ssn"), head_branch.alias("_branch"))
+        .join(cust, "_ssn")
+        .join(br, "_branch")
+        .select("cust_cc_no", "year", "month", "transaction_count", "payment_due", *HEADER_COLUMNS)
     )
 
 
