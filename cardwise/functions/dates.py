@@ -53,3 +53,13 @@ def year_of(timeid: Column) -> Column:
 
 def month_of(timeid: Column) -> Column:
     return F.substring(timeid, 5, 2)
+
+
+def reformat_dates(df, column: str, source: str, target: str, alias: str | None = None):
+    """Rewrite a text date column from one pattern to another; unparseable text gives NULL.
+
+    Patterns are Spark datetime patterns, e.g. ``M/d/yyyy`` (which also reads
+    ``02/03/2018``) to ``yyyyMMdd``.
+    """
+    parsed = F.try_to_date(F.col(column), source)
+    return df.withColumn(alias or column, F.date_format(parsed, target))

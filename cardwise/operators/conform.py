@@ -111,3 +111,11 @@ def conform_branches(raw: DataFrame) -> DataFrame:
         F.when(has_exactly(phone, 10), phone_from_digits(phone)).alias("branch_phone"),
         parse_iso_instant(F.col("LAST_UPDATED")).alias("last_updated"),
     )
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns with ``try_cast``: text that does not parse and numbers
+    out of range become NULL instead of failing the job or wrapping around."""
+    return df.select(*[
+        F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns
+    ])
