@@ -163,8 +163,8 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     All tables of a load go to ``root/versions/<input fingerprint>``; a step whose
     folder already has Spark's ``_SUCCESS`` marker is not redone, so a stopped
     load started again resumes, and a step stopped mid-write is overwritten. Only
-    when every table is written is ``root/_CURRENT`` switched (an atomic rename)
-    to the new version; until then readers keep the previous complete version.
+    when every table is written does ``root/_CURRENT`` point to the new version
+    (a new pointer entry, renamed into place); until then readers keep the previous complete version.
     Other tables under ``root`` (the loan table) are never touched. Returns the
     version folder.
     """
@@ -172,7 +172,7 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     paths = [table_path(source_dir, n) for n in CARD_SOURCES]
     version = fs.fingerprint(spark, *paths)
     target = f"{root}/versions/{version}"
-    if fs.read_text(spark, f"{root}/_CURRENT") == version:
+    if fs.read_pointer(spark, f"{root}/_CURRENT") == version:
         return target
     wh = _staged_warehouse(spark, source_dir, target)
     for step in LOAD_STEPS:
@@ -180,12 +180,12 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
             _write_step(wh, step, target)
         if stop_after == step:
             raise LoadStopped(step)
-    fs.write_text(spark, f"{root}/_CURRENT", version)
+    fs.publish_pointer(spark, f"{root}/_CURRENT", version)
     return target
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    version = fs.read_text(spark, f"{root}/_CURRENT")
+    version = fs.read_pointer(spark, f"{root}/_CURRENT")
     return f"{root}/versions/{version}" if version else None
 
 

@@ -15,8 +15,8 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialized tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. It is set only when the
-    session has none, which happens in local runs and tests.
+    This is the cluster's ``spark.checkpoint.dir``. Only a local session without
+    one gets a temporary folder; on a cluster the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwise-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -38,6 +38,45 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
+def publish_pointer(spark: SparkSession, folder: str, text: str) -> None:
+    """Publish ``text`` as the newest entry of a pointer folder.
+
+    Each entry is a new numbered file, written under a temporary name and then
+    renamed to a name not used before, so a reader sees either the previous
+    newest entry or the new one, never a partial file or none.
+    """
+    fs_, p = _path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    fs_.mkdirs(p)
+    seq = _newest_seq(fs_, p) + 1
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/_tmp-{seq:012d}")
+    out = fs_.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    while not fs_.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{folder}/{seq:012d}")):
+        seq += 1
+
+
+def _newest_seq(fs_, p) -> int:
+    best = 0
+    for st in fs_.listStatus(p):
+        name = st.getPath().getName()
+        if name.isdigit():
+            best = max(best, int(name))
+    return best
+
+
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """The text of the newest entry of a pointer folder, or None when there is none."""
+    fs_, p = _path(spark, folder)
+    if not fs_.exists(p):
+        return None
+    seq = _newest_seq(fs_, p)
+    return read_text(spark, f"{folder}/{seq:012d}") if seq else None
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     if not fs.exists(p):
