@@ -368,3 +368,11 @@ def load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records the card warehouse load set aside: table, key, rule broken, the conformed
     record as JSON and the number of input records behind it."""
     return card_warehouse(spark, source_dir).quarantine
+
+
+def quarantine_summary_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows and the input records behind them, per table and rule of the load."""
+    q = card_warehouse(spark, source_dir).quarantine
+    return q.groupBy("table_name", "rule").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("record_count").cast("long").alias("records")
+    )

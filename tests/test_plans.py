@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cardwise.plans import bound_sql, reports
@@ -39,3 +41,17 @@ def test_top_customers_aggregates_before_the_join_and_prunes_columns(spark):
     plan = _plan(reports.top_customers(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<cust_ssn:int,transaction_value:double>" in plan
+
+
+def test_batch_lookup_reads_only_requested_months(spark):
+    from cardwise.operators.lookups import transactions_by_zip_month
+    from tests.rows import raw
+
+    wh = card_warehouse(spark, data_dir("sf0.001"))
+    # Made-up typed requests for one month.
+    reqs = raw(spark, "lookup_requests", [dict(request_id=1, zip="12345", card="4900000000000001",
+                                               phone="2345678901", month="3", year="2018",
+                                               start_date="1/1/2018", end_date="1/2/2018")])
+    plan = _plan(transactions_by_zip_month(reqs, wh.transactions, wh.customers))
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert any("concat(txn_year" in f and "201803" in f for f in filters), filters

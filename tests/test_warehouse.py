@@ -74,3 +74,16 @@ def test_restart_after_any_step_equals_one_run(spark, scratch, stop_after):
     assert _snapshot(spark, resumed) == _snapshot(spark, whole)
     again = load_card_warehouse(spark, source, root)
     assert again == resumed
+
+
+def test_quarantine_summary_accounts_for_every_unloaded_record(spark):
+    from cardwise.plans import reports
+
+    source = data_dir("odd")
+    summary = {r.table_name: r for r in reports.load_summary(spark, source).collect()}
+    by_rule = reports.quarantine_summary_by_rule(spark, source).collect()
+    assert {r.table_name for r in by_rule} <= set(summary)
+    # Each quarantined record is counted under at least one rule.
+    for table, row in summary.items():
+        counted = sum(r.records for r in by_rule if r.table_name == table)
+        assert counted >= row.rows_quarantined
