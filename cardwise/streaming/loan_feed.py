@@ -11,7 +11,6 @@ current winners.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwise.operators.loan_feed import latest_versions, quarantined_responses
 from cardwise.operators.loans import LOAN_COLUMNS
