@@ -10,6 +10,9 @@ of ``timeid`` so month lookups prune partitions.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +140,18 @@ def read_tables(spark: SparkSession, target: str) -> CardWarehouse:
     )
 
 
+def rules_digest() -> str:
+    """A digest of the conform and load-rule code, so changed rules make a new version."""
+    from cardwise.functions import dates, money, text
+    from cardwise.operators import conform, edits, loan_feed, warehouse
+    from cardwise.streaming import changelog, edits as edit_stream, loan_feed as feed_stream, totals, transactions
+
+    modules = (conform, warehouse, dates, money, text, edits, loan_feed, changelog, edit_stream, feed_stream,
+               totals, transactions)
+    source = "".join(inspect.getsource(m) for m in modules)
+    return hashlib.sha256(source.encode("utf-8")).hexdigest()[:12]
+
+
 class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a step (used to exercise restarts)."""
 
@@ -160,7 +175,7 @@ def _write_step(wh: CardWarehouse, step: str, target: str) -> None:
 def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_after: str | None = None) -> str:
     """Load the raw card records under ``source_dir`` into the warehouse at ``root``.
 
-    All tables of a load go to ``root/versions/<input fingerprint>``; a step whose
+    All tables of a load go to ``root/versions/<input fingerprint>-<rules digest>``; a step whose
     folder already has Spark's ``_SUCCESS`` marker is not redone, so a stopped
     load started again resumes, and a step stopped mid-write is overwritten. Only
     when every table is written does ``root/_CURRENT`` point to the new version
@@ -170,7 +185,7 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     """
     use_utc(spark)
     paths = [table_path(source_dir, n) for n in CARD_SOURCES]
-    version = fs.fingerprint(spark, *paths)
+    version = f"{fs.fingerprint(spark, *paths)}-{rules_digest()}"
     target = f"{root}/versions/{version}"
     if fs.read_pointer(spark, f"{root}/_CURRENT") == version:
         return target
@@ -191,8 +206,6 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """The shared-folder warehouse used by the reports for one source folder."""
-    import hashlib
-
     return f"{shared_dir(spark)}/warehouse/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
 
 

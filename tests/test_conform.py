@@ -76,3 +76,14 @@ def test_branch_zip_and_phone(spark):
     assert [out[i].branch_zip for i in (1, 2, 3, 4)] == ["02134", "99999", "501", "123456"]
     assert out[1].branch_phone == "(555)123-4567"
     assert out[5].branch_phone is None and out[6].branch_phone is None and out[7].branch_phone is None
+
+
+def test_iso_timestamps_with_any_fraction_and_offset(spark):
+    from cardwise.functions.dates import parse_iso_instant
+
+    df = spark.createDataFrame(
+        [("2018-07-09T19:34:35-04:00",), ("2018-07-09T19:34:35.7Z",), ("2018-07-09",), ("2018-02-30T10:00:00.000-05:00",)],
+        "s string",
+    )
+    got = [r[0] for r in df.select(parse_iso_instant(F.col("s"))).collect()]
+    assert got == [datetime.datetime(2018, 7, 9, 23, 34, 35), datetime.datetime(2018, 7, 9, 19, 34, 35, 700000), None, None]
