@@ -101,15 +101,27 @@ def _staged_warehouse(spark: SparkSession, source_dir: str, target: str) -> Card
     return load_rules(conformed["customers"], conformed["branches"], conformed["transactions"], versions)
 
 
-def write_month_partitioned(transactions: DataFrame, path: str) -> None:
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def files_per_month(spark: SparkSession, input_bytes: int | None = None, months: int = 24) -> int:
+    """Files to write per month partition: about TARGET_FILE_BYTES each for the given
+    input size, at most an eighth of the shuffle width, at least one."""
+    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    if input_bytes is None:
+        return cap
+    return max(1, min(cap, -(-input_bytes // (TARGET_FILE_BYTES * months))))
+
+
+def write_month_partitioned(transactions: DataFrame, path: str, files: int | None = None) -> None:
     """Write transactions partitioned by txn_year and txn_month of ``timeid``.
 
-    Files per month grow with the cluster's shuffle width, so one busy month is
-    written by many tasks instead of one.
+    Each month is spread over ``files`` files by a hash of the transaction id, so
+    one busy month is written by many tasks instead of one.
     """
     spark = transactions.sparkSession
-    files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
-    salt = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
+    files_per_month_ = files or files_per_month(spark)
+    salt = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month_))
     (
         with_month_partition(transactions)
         .repartition("txn_year", "txn_month", salt)
@@ -119,15 +131,6 @@ def write_month_partitioned(transactions: DataFrame, path: str) -> None:
     )
 
 
-def write_tables(wh: CardWarehouse, target: str) -> None:
-    """Write the five tables of a warehouse version under ``target`` (overwriting)."""
-    wh.customers.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{target}/customers")
-    wh.branches.select(*BRANCH_COLUMNS).write.mode("overwrite").parquet(f"{target}/branches")
-    write_month_partitioned(wh.transactions.select(*TRANSACTION_COLUMNS), f"{target}/transactions")
-    wh.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    wh.summary.coalesce(1).write.mode("overwrite").parquet(f"{target}/summary")
-
-
 def read_tables(spark: SparkSession, target: str) -> CardWarehouse:
     """Read a written warehouse version."""
     read = spark.read
@@ -159,13 +162,13 @@ class LoadStopped(RuntimeError):
 LOAD_STEPS = ("customers", "branches", "transactions", "quarantine", "summary")
 
 
-def _write_step(wh: CardWarehouse, step: str, target: str) -> None:
+def _write_step(wh: CardWarehouse, step: str, target: str, files: int | None = None) -> None:
     if step == "customers":
         wh.customers.select(*CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{target}/customers")
     elif step == "branches":
         wh.branches.select(*BRANCH_COLUMNS).write.mode("overwrite").parquet(f"{target}/branches")
     elif step == "transactions":
-        write_month_partitioned(wh.transactions.select(*TRANSACTION_COLUMNS), f"{target}/transactions")
+        write_month_partitioned(wh.transactions.select(*TRANSACTION_COLUMNS), f"{target}/transactions", files)
     elif step == "quarantine":
         wh.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     else:
@@ -190,9 +193,10 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     if fs.read_pointer(spark, f"{root}/_CURRENT") == version:
         return target
     wh = _staged_warehouse(spark, source_dir, target)
+    files = files_per_month(spark, fs.total_bytes(spark, table_path(source_dir, "credit_records")))
     for step in LOAD_STEPS:
         if not fs.exists(spark, f"{target}/{step}/_SUCCESS"):
-            _write_step(wh, step, target)
+            _write_step(wh, step, target, files)
         if stop_after == step:
             raise LoadStopped(step)
     fs.publish_pointer(spark, f"{root}/_CURRENT", version)

@@ -96,6 +96,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (0 when it does not exist)."""
+    fs_, p = _path(spark, path)
+    if not fs_.exists(p):
+        return 0
+    return int(fs_.getContentSummary(p).getLength())
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest of the files under the given paths (names, sizes, times).
 
