@@ -41,3 +41,24 @@ def test_cast_columns_and_reformat_dates(spark):
     out = reformat_dates(cast_columns(df, {"a": "int"}), "d", "M/d/yyyy", "yyyyMMdd").collect()
     assert [r.a for r in out] == [None, 12, None]
     assert [r.d for r in out] == ["20180203", None, None]
+
+
+def test_running_balance_with_one_hot_card_day(spark):
+    # Made-up card activity: one card-day holds most rows; values include NULL and refunds.
+    rows = []
+    for i in range(3000):
+        rows.append(("4900000000000001", "20180203", 1, 1, "Fuel", None if i % 97 == 0 else round((i % 50) - 5.25, 2), i))
+    for i in range(3000, 3200):
+        rows.append((f"49000000000000{i % 7:02d}", f"201802{1 + i % 28:02d}", 2, 1, "Fuel", 1.5, i))
+    t = spark.createDataFrame(
+        rows, "cust_cc_no string, timeid string, cust_ssn int, branch_code int, transaction_type string, "
+              "transaction_value double, transaction_id int",
+    )
+    got = {r.transaction_id: r.running_total for r in analytics.card_running_balance(t, partitions=8).collect()}
+    running, expected = {}, {}
+    for card, timeid, _, _, _, value, tid in sorted(rows, key=lambda r: (r[0], r[1][:6], r[1], r[6])):
+        key = (card, timeid[:6])
+        if value is not None:
+            running[key] = running.get(key, 0) + round(value * 100)
+        expected[tid] = running[key] / 100 if key in running else None
+    assert got == expected
