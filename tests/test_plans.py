@@ -55,3 +55,11 @@ def test_batch_lookup_reads_only_requested_months(spark):
     plan = _plan(transactions_by_zip_month(reqs, wh.transactions, wh.customers))
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert any("concat(txn_year" in f and "201803" in f for f in filters), filters
+
+
+def test_top_three_per_state_limits_before_the_shuffle(spark):
+    plan = _plan(reports.customer_rank_in_state(spark, data_dir("sf0.001")))
+    lines = plan.split("\n")
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(cust_state" in line]
+    assert limits and exchanges and max(limits) > min(exchanges)
