@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+# Wide enough that no double a feed could plausibly carry overflows the cast (ANSI mode
+# would fail the job), rounded to cents.
+MONEY = "decimal(30,2)"
 
 
 def as_money(col: Column) -> Column:
@@ -13,7 +15,7 @@ def as_money(col: Column) -> Column:
 
 
 def exact_sum(col: Column) -> Column:
-    """Sum of the non-NULL values as decimal(18,2) cents, so totals do not depend on
+    """Sum of the non-NULL values as exact cents (decimal), so totals do not depend on
     partition order; the result is a double, NULL when every value is NULL."""
     return F.sum(as_money(col)).cast("double")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.dates import month_of, year_of
-from cardwise.functions.money import exact_sum
+from cardwise.functions.money import MONEY, exact_sum
 
 HEADER_COLUMNS = (
     "first_name", "middle_name", "last_name", "full_street_address", "cust_city", "cust_state",
@@ -89,7 +89,7 @@ def format_statements(statements: DataFrame) -> DataFrame:
         F.concat(_text(F.col("branch_city")), F.lit(", "), _text(F.col("branch_state")), F.lit(" "), _text(F.col("branch_zip"))).alias("branch_line"),
         F.concat(F.lit("Account# "), card_groups(F.col("cust_cc_no"))).alias("account_line"),
         F.concat(F.date_format(first_day, "MMMM"), F.lit(", "), F.col("year")).alias("period_line"),
-        F.concat(F.lit("$"), F.col("payment_due").cast("decimal(18,2)").cast("string")).alias("amount_due"),
+        F.concat(F.lit("$"), F.col("payment_due").cast(MONEY).cast("string")).alias("amount_due"),
     )
 
 

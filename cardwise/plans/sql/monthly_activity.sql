@@ -1,3 +1,3 @@
 SELECT substr(timeid, 5, 2) AS month, count(*) AS transaction_count,
-       CAST(sum(CAST(transaction_value AS DECIMAL(18,2))) AS DOUBLE) AS total_value
+       CAST(sum(CAST(transaction_value AS DECIMAL(30,2))) AS DOUBLE) AS total_value
 FROM transactions WHERE timeid IS NOT NULL GROUP BY 1

@@ -3,7 +3,7 @@ SELECT cust_cc_no, year, month, transaction_count, payment_due, first_name, midd
 FROM (
   SELECT t.cust_cc_no, substr(t.timeid, 1, 4) AS year, substr(t.timeid, 5, 2) AS month,
          count(*) OVER g AS transaction_count,
-         CAST(sum(CAST(t.transaction_value AS DECIMAL(18,2))) OVER g AS DOUBLE) AS payment_due,
+         CAST(sum(CAST(t.transaction_value AS DECIMAL(30,2))) OVER g AS DOUBLE) AS payment_due,
          row_number() OVER (PARTITION BY t.cust_cc_no, substr(t.timeid, 1, 6) ORDER BY t.timeid, t.transaction_id) AS rn,
          c.first_name, c.middle_name, c.last_name, c.full_street_address, c.cust_city, c.cust_state, c.cust_zip, c.cust_country,
          b.branch_name, b.branch_street, b.branch_city, b.branch_state, b.branch_zip, b.branch_phone

@@ -62,3 +62,14 @@ def test_running_balance_with_one_hot_card_day(spark):
             running[key] = running.get(key, 0) + round(value * 100)
         expected[tid] = running[key] / 100 if key in running else None
     assert got == expected
+
+
+def test_huge_values_sum_exactly_without_failing(spark):
+    from pyspark.sql import functions as F
+
+    from cardwise.functions.money import exact_sum
+
+    df = spark.createDataFrame([(1e20,), (0.1,), (0.2,), (None,), (-0.3,)], "v double")
+    assert df.agg(exact_sum(F.col("v"))).first()[0] == 1e20
+    small = spark.createDataFrame([(0.1,), (0.2,), (-0.3,)], "v double")
+    assert small.agg(exact_sum(F.col("v"))).first()[0] == 0.0
