@@ -23,7 +23,7 @@ def timeid_from_parts(year: Column, month: Column, day: Column) -> Column:
         year.between(1000, 9999) & month.between(1, 12) & day.between(1, 31)
     )
     ts = F.try_make_timestamp_ntz(
-        years=year.cast("int"), months=month.cast("int"), days=day.cast("int"),
+        years=year.try_cast("int"), months=month.try_cast("int"), days=day.try_cast("int"),
         hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
     )
     return F.when(in_range, F.date_format(ts, "yyyyMMdd"))

@@ -87,7 +87,7 @@ def latest_accepted(normalized: DataFrame) -> DataFrame:
         F.max_by(F.lit(True), F.when(F.col("field") == f, F.col("edit_seq"))).alias(f"_{col}_set")
         for f, col in EDITABLE_FIELDS.items()
     ]
-    return accepted.groupBy(F.col("ssn").cast("int").alias("ssn")).agg(
+    return accepted.groupBy(F.col("ssn").try_cast("int").alias("ssn")).agg(
         F.max(F.col("edited_at").cast("timestamp")).alias("_stamp"), *aggs
     )
 
@@ -120,7 +120,7 @@ def apply_edits(customers: DataFrame, normalized: DataFrame | None, latest: Data
 def update_customer_field(customers: DataFrame, values: DataFrame, field: str, as_of) -> DataFrame:
     """Set one column from a table of (ssn, value) and stamp ``as_of`` on every matched customer."""
     column = EDITABLE_FIELDS.get(field, field)
-    vals = values.select(F.col("ssn").cast("int").alias("ssn"), F.col("value").alias("_value"), F.lit(True).alias("_hit"))
+    vals = values.select(F.col("ssn").try_cast("int").alias("ssn"), F.col("value").alias("_value"), F.lit(True).alias("_hit"))
     joined = customers.join(vals, "ssn", "left")
     out = []
     for col in CUSTOMER_COLUMNS:

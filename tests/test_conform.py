@@ -87,3 +87,9 @@ def test_iso_timestamps_with_any_fraction_and_offset(spark):
     )
     got = [r[0] for r in df.select(parse_iso_instant(F.col("s"))).collect()]
     assert got == [datetime.datetime(2018, 7, 9, 23, 34, 35), datetime.datetime(2018, 7, 9, 19, 34, 35, 700000), None, None]
+
+
+def test_date_parts_out_of_integer_range_give_null(spark):
+    rows = [txn(1, 1, 1, YEAR=50_000_000_000, MONTH=1, DAY=1), txn(2, 1, 1, YEAR=2018, MONTH=2**40, DAY=1)]
+    out = [r.timeid for r in conform_transactions(raw(spark, "credit_records", rows)).collect()]
+    assert out == [None, None]

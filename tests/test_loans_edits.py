@@ -92,3 +92,14 @@ def test_apply_last_valid_edit_wins_and_is_idempotent(spark):
     assert sorted(map(tuple, twice)) == sorted(map(tuple, once.values()))
     no_edits = apply_edits(c, normalized.where("false")).collect()
     assert sorted(map(tuple, no_edits)) == sorted(map(tuple, c.collect()))
+
+
+def test_out_of_range_ssns_in_edits_are_unknown_not_errors(spark):
+    from cardwise.operators.lookups import customer_by_ssn
+
+    c = _customers(spark)
+    rows = [_edit(1, 5000000000, "CUST_CITY", "X"), _edit(2, 1, "CUST_CITY", "Y")]
+    edits = raw(spark, "customer_edits", rows)
+    normalized = normalize_edits(edits, c)
+    assert {r.edit_seq: r.reason for r in normalized.collect()} == {1: "unknown_customer", 2: None}
+    assert [r.ssn for r in customer_by_ssn(edits.select("ssn"), apply_edits(c, normalized)).collect()] == [1]
