@@ -24,7 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over."""
+    """Write a new small text file (a marker): write a sibling, then rename it into place.
+
+    An existing file is never replaced; writing a marker twice is an error.
+    """
     fs, p = _path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
@@ -33,9 +36,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def publish_pointer(spark: SparkSession, folder: str, text: str) -> None:
