@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +93,15 @@ def _staged_warehouse(spark: SparkSession, source_dir: str, target: str) -> Card
     for the tables, the quarantine and the summary.
     """
     conformed = _conformed(spark, source_dir)
-    versions = {}
-    for spec in TABLE_SPECS:
+
+    def stage(spec):
         path = f"{target}/_versions/{spec.name}"
         if not fs.exists(spark, f"{path}/_SUCCESS"):
             key_versions(conformed[spec.name], spec).write.mode("overwrite").parquet(path)
-        versions[spec.name] = spark.read.parquet(path)
+        return path
+
+    paths = run_concurrently([lambda spec=spec: stage(spec) for spec in TABLE_SPECS])
+    versions = {spec.name: spark.read.parquet(path) for spec, path in zip(TABLE_SPECS, paths)}
     return load_rules(conformed["customers"], conformed["branches"], conformed["transactions"], versions)
 
 
@@ -143,6 +147,19 @@ def read_tables(spark: SparkSession, target: str) -> CardWarehouse:
     )
 
 
+def run_concurrently(tasks: list) -> list:
+    """Run independent Spark jobs at the same time from driver threads; results in order.
+
+    Each task is a whole job (a table write); running them together keeps the
+    cluster busy while one job waits on a narrow stage. The first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def rules_digest() -> str:
     """A digest of the conform and load-rule code, so changed rules make a new version."""
     from cardwise.functions import dates, money, text
@@ -182,9 +199,10 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     folder already has Spark's ``_SUCCESS`` marker is not redone, so a stopped
     load started again resumes, and a step stopped mid-write is overwritten. Only
     when every table is written does ``root/_CURRENT`` point to the new version
-    (a new pointer entry, renamed into place); until then readers keep the previous complete version.
-    Other tables under ``root`` (the loan table) are never touched. Returns the
-    version folder.
+    (a new pointer entry, renamed into place); until then readers keep the
+    previous complete version. Other tables under ``root`` (the loan table) are
+    never touched. The independent table writes run as concurrent jobs. Returns
+    the version folder.
     """
     use_utc(spark)
     paths = [table_path(source_dir, n) for n in CARD_SOURCES]
@@ -194,11 +212,11 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
         return target
     wh = _staged_warehouse(spark, source_dir, target)
     files = files_per_month(spark, fs.total_bytes(spark, table_path(source_dir, "credit_records")))
-    for step in LOAD_STEPS:
-        if not fs.exists(spark, f"{target}/{step}/_SUCCESS"):
-            _write_step(wh, step, target, files)
-        if stop_after == step:
-            raise LoadStopped(step)
+    steps = LOAD_STEPS if stop_after is None else LOAD_STEPS[: LOAD_STEPS.index(stop_after) + 1]
+    pending = [step for step in steps if not fs.exists(spark, f"{target}/{step}/_SUCCESS")]
+    run_concurrently([lambda step=step: _write_step(wh, step, target, files) for step in pending])
+    if stop_after is not None:
+        raise LoadStopped(stop_after)
     fs.publish_pointer(spark, f"{root}/_CURRENT", version)
     return target
 
