@@ -89,3 +89,13 @@ def test_statement_header_sum_and_text(spark):
 def test_due_date_in_leap_year(spark):
     df = spark.createDataFrame([("c", "2020", "02")], "cust_cc_no string, year string, month string")
     assert statement_due_dates(df).first().due_date == "2020/03/07"
+
+
+def test_period_lookup_on_an_empty_table_and_outside_the_data(spark):
+    wh = _warehouse(spark)
+    reqs = raw(spark, "lookup_requests", [_request(1, start_date="1/1/1990", end_date="12/31/1991")])
+    assert transactions_by_period(reqs, wh.transactions, wh.customers).count() == 0
+    assert transactions_by_period(reqs, wh.transactions.limit(0), wh.customers).count() == 0
+    wide = raw(spark, "lookup_requests", [_request(2, start_date="1/1/0001", end_date="12/31/9999")])
+    got = [r.transaction_id for r in transactions_by_period(wide, wh.transactions, wh.customers).collect()]
+    assert got == [4, 1, 2, 3]  # both customers on the phone, oldest first
