@@ -28,7 +28,7 @@ def report_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _PREFIX_FILES)
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The full statement for one report: shared expressions, then its SELECT."""
     parts = [_read("card_warehouse")]
     if name in _EDIT_REPORTS:
