@@ -6,6 +6,9 @@ reuses) the card warehouse for those inputs and returns the report DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -261,12 +264,34 @@ def upsert_loan_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_feed.upsert_applications(_loans(spark, source_dir), read_raw(spark, source_dir, "loan_feed"))
 
 
+def trained_loan_model(spark: SparkSession, source_dir: str):
+    """The approval model for these loan applications: trained once, saved under the
+    shared folder (keyed by the input files and the rules), and loaded afterwards."""
+    from pyspark.ml import PipelineModel
+
+    from cardwise.plans.catalog import rules_digest
+    from cardwise.session import shared_dir
+    from cardwise.sources import fs
+    from cardwise.sources.raw import table_path
+
+    code = hashlib.sha256(inspect.getsource(models).encode("utf-8")).hexdigest()[:12]
+    key = f"{fs.fingerprint(spark, table_path(source_dir, 'loan_applications'))}-{rules_digest()}-{code}"
+    path = f"{shared_dir(spark)}/models/loan-approval-{key}"
+    if fs.exists(spark, f"{path}/metadata"):
+        return PipelineModel.load(path)
+    model, _ = models.train_loan_model(_loans(spark, source_dir))
+    model.write().overwrite().save(path)
+    return model
+
+
 def loan_approval_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.loan_model_report(_loans(spark, source_dir))
+    """Held-out quality of the approval model (one row per metric)."""
+    return models.loan_model_report(_loans(spark, source_dir), model=trained_loan_model(spark, source_dir))
 
 
 def loan_approval_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    model, _ = models.train_loan_model(_loans(spark, source_dir))
+    """Approval probability of every application object of the loaded feed responses."""
+    model = trained_loan_model(spark, source_dir)
     feed = loan_feed.flatten_feed(read_raw(spark, source_dir, "loan_feed"), pass_through=False)
     apps = feed.select(
         "fetch_id", F.col("application_id").alias("Application_ID"),
