@@ -13,6 +13,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 _PREFIX_FILES = {"card_warehouse", "normalized_edits", "feed_objects"}
+# Statements whose own expressions are recursive: the shared WITH becomes WITH RECURSIVE.
+_RECURSIVE = {"shared_contact_groups"}
 _EDIT_REPORTS = {
     "normalize_customer_edits", "apply_customer_edits", "customer_by_ssn", "update_customer_field",
     "stream_customer_edits",
@@ -31,6 +33,8 @@ def report_names() -> list[str]:
 def report_sql(name: str) -> str:
     """The full statement for one report: shared expressions, then its SELECT."""
     parts = [_read("card_warehouse")]
+    if name in _RECURSIVE:
+        parts[0] = parts[0].replace("\nWITH\n", "\nWITH RECURSIVE\n", 1)
     if name in _EDIT_REPORTS:
         parts.append(_read("normalized_edits"))
     if name in _FEED_REPORTS:
