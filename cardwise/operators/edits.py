@@ -84,7 +84,7 @@ def latest_accepted(normalized: DataFrame) -> DataFrame:
         F.max_by(F.col("new_value"), F.when(F.col("field") == f, F.col("edit_seq"))).alias(col)
         for f, col in EDITABLE_FIELDS.items()
     ] + [
-        F.max_by(F.lit(True), F.when(F.col("field") == f, F.col("edit_seq"))).alias(f"_{col}_set")
+        F.max(F.when(F.col("field") == f, F.col("edit_seq"))).alias(f"_{col}_set")
         for f, col in EDITABLE_FIELDS.items()
     ]
     return accepted.groupBy(F.col("ssn").try_cast("int").alias("ssn")).agg(
