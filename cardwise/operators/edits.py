@@ -8,11 +8,12 @@ many customers and fields in one aggregation and one join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.text import ascii_digits, capitalize_first, format_phone, has_exactly, valid_email, valid_state
 from cardwise.operators.conform import CUSTOMER_COLUMNS
+from cardwise.session import shared_dir
 
 # Editable fields as the edit log names them, and the customer column each sets.
 EDITABLE_FIELDS = {
@@ -140,3 +141,50 @@ def latest_field_values(normalized: DataFrame, field: str) -> DataFrame:
         .groupBy("ssn")
         .agg(F.max_by("new_value", "edit_seq").alias("value"))
     )
+
+
+def edit_history(customers: DataFrame, normalized: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every accepted edit with the value it replaced, in edit_seq order per customer and field.
+
+    The replaced value is the previous accepted value of the same customer and
+    field, or the loaded customer's value for the first edit. Edits are
+    range-partitioned by (ssn, field, edit_seq) and checkpointed, so a customer
+    with a very large share of the edits is cut into pieces; within a piece the
+    previous value is a lag, and a piece's first edit takes the last value carried
+    from earlier pieces (at most one row per piece).
+    """
+    spark = normalized.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    accepted = normalized.where("accepted").select(
+        "edit_seq", F.col("ssn").try_cast("int").alias("ssn"), "field", "new_value", "edited_at"
+    )
+    ranged = (
+        accepted.repartitionByRange(n, "ssn", "field", "edit_seq")
+        .withColumn("piece", F.spark_partition_id())
+        .checkpoint()
+    )
+    piece = ["piece", "ssn", "field"]
+    in_piece = Window.partitionBy(*piece).orderBy("edit_seq")
+    earlier = Window.partitionBy("ssn", "field").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*piece).agg(F.max_by("new_value", "edit_seq").alias("piece_last")).select(
+        *piece, F.last("piece_last", ignorenulls=True).over(earlier).alias("carried")
+    )
+    originals = customers.select(
+        "ssn",
+        F.explode(F.array(*[
+            F.struct(F.lit(f).alias("field"), F.col(c).alias("original")) for f, c in EDITABLE_FIELDS.items()
+        ])).alias("o"),
+    ).select("ssn", "o.field", "o.original")
+    return (
+        ranged.withColumn("lag", F.lag("new_value").over(in_piece))
+        .withColumn("first_in_piece", F.row_number().over(in_piece) == 1)
+        .join(carried, piece)
+        .join(originals, ["ssn", "field"], "left")
+        .select(
+            "edit_seq", "ssn", "field",
+            F.when(~F.col("first_in_piece"), F.col("lag"))
+            .otherwise(F.coalesce(F.col("carried"), F.col("original"))).alias("previous_value"),
+            "new_value", "edited_at",
+        )
+    )

@@ -204,6 +204,14 @@ def update_customer_field(spark: SparkSession, source_dir: str) -> DataFrame:
     return edits.update_customer_field(wh.customers, values, "CUST_EMAIL", "2020-01-01 00:00:00")
 
 
+def customer_edit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit trail of the edit log: each accepted edit with the value it replaced."""
+    use_utc(spark)
+    wh = card_warehouse(spark, source_dir)
+    normalized = edits.normalize_edits(read_raw(spark, source_dir, "customer_edits"), wh.customers)
+    return edits.edit_history(wh.customers, normalized)
+
+
 def customer_by_ssn(spark: SparkSession, source_dir: str) -> DataFrame:
     edited = read_raw(spark, source_dir, "customer_edits").select("ssn").where("ssn IS NOT NULL").distinct()
     return lookups.customer_by_ssn(edited, apply_customer_edits(spark, source_dir))

@@ -17,7 +17,7 @@ _PREFIX_FILES = {"card_warehouse", "normalized_edits", "feed_objects"}
 _RECURSIVE = {"shared_contact_groups"}
 _EDIT_REPORTS = {
     "normalize_customer_edits", "apply_customer_edits", "customer_by_ssn", "update_customer_field",
-    "stream_customer_edits",
+    "stream_customer_edits", "customer_edit_history",
 }
 _FEED_REPORTS = {"loan_payload_validation", "load_loan_feed", "upsert_loan_applications", "stream_loan_feed"}
 

@@ -103,3 +103,22 @@ def test_out_of_range_ssns_in_edits_are_unknown_not_errors(spark):
     normalized = normalize_edits(edits, c)
     assert {r.edit_seq: r.reason for r in normalized.collect()} == {1: "unknown_customer", 2: None}
     assert [r.ssn for r in customer_by_ssn(edits.select("ssn"), apply_edits(c, normalized)).collect()] == [1]
+
+
+def test_edit_history_with_one_hot_customer_field(spark):
+    from cardwise.operators.edits import edit_history
+
+    c = _customers(spark)
+    # Made-up edit log: customer 1's city is edited far more often than anything else.
+    rows = [_edit(i, 1, "CUST_CITY", f"City {i}") for i in range(1, 2001)]
+    rows += [_edit(3000 + i, 2, "CUST_STATE", "ny" if i % 2 else "tx") for i in range(5)]
+    rows += [_edit(4000, 1, "CUST_ZIP", "bad")]
+    normalized = normalize_edits(raw(spark, "customer_edits", rows), c)
+    got = {r.edit_seq: r.previous_value for r in edit_history(c, normalized, partitions=8).collect()}
+    original = {r.ssn: r for r in c.collect()}
+    expected = {1: original[1].cust_city}
+    expected.update({i: f"City {i - 1}" for i in range(2, 2001)})
+    states = ["NY" if i % 2 else "TX" for i in range(5)]
+    expected.update({3000: original[2].cust_state})
+    expected.update({3000 + i: states[i - 1] for i in range(1, 5)})
+    assert got == expected
