@@ -87,3 +87,16 @@ def test_quarantine_summary_accounts_for_every_unloaded_record(spark):
     for table, row in summary.items():
         counted = sum(r.records for r in by_rule if r.table_name == table)
         assert counted >= row.rows_quarantined
+
+
+def test_written_warehouse_equals_the_lazy_one(spark):
+    from cardwise.operators.conform import BRANCH_COLUMNS, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+    from cardwise.plans.catalog import card_warehouse, raw_card_warehouse
+
+    source = data_dir("odd")
+    lazy, written = raw_card_warehouse(spark, source), card_warehouse(spark, source)
+    for name, cols in (("customers", CUSTOMER_COLUMNS), ("branches", BRANCH_COLUMNS), ("transactions", TRANSACTION_COLUMNS)):
+        a = sorted(map(tuple, getattr(lazy, name).select(*cols).collect()), key=repr)
+        b = sorted(map(tuple, getattr(written, name).select(*cols).collect()), key=repr)
+        assert a == b, name
+    assert sorted(map(tuple, lazy.summary.collect())) == sorted(map(tuple, written.summary.collect()))
