@@ -85,3 +85,23 @@ def test_http_source_over_file_urls(spark, scratch):
     outcomes = {r.fetch_id: r.outcome for r in classify_responses(fetched).collect()}
     assert sorted(outcomes.values()) == ["http_error", "loaded"]
     assert flatten_feed(fetched, pass_through=False).count() == 2
+
+
+def test_fetch_keeps_http_error_status_and_body(monkeypatch):
+    import io
+    import urllib.error
+
+    from cardwise.sources import http_feed
+
+    def refuse(url, timeout):
+        # A made-up rate-limit answer, raised the way urllib reports HTTP errors.
+        raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b'{"error": "rate limited"}'))
+
+    monkeypatch.setattr(http_feed.urllib.request, "urlopen", refuse)
+    assert http_feed.fetch("https://loans.example.net/1", 5) == (429, '{"error": "rate limited"}')
+
+    def unreachable(url, timeout):
+        raise urllib.error.URLError("no route")
+
+    monkeypatch.setattr(http_feed.urllib.request, "urlopen", unreachable)
+    assert http_feed.fetch("https://loans.example.net/2", 5) == (0, None)
