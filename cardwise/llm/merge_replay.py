@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from cardwise.llm.pretokens import TextEncoder
+from cardwise.llm.pretokens import TextEncoder, in_slices
 
 #: Token ids stay below 2 to this power, so a pair of them fits one integer.
 ID_BITS = 24
@@ -135,26 +135,33 @@ def ship(documents: DataFrame, path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame:
     """Encode every whole text: doc_id, ids (little-endian unsigned 32-bit, as binary), n_tokens.
 
     The ids are those of the pair merges applied to each piece of the published
-    split pattern, without special tokens. A NULL text counts as empty and has no
-    ids; other columns are ignored; repeated rows each give a row.
+    split pattern, without special tokens. With ``decoded``, the bytes that these
+    ids stand for follow in a column of that name, to audit the round trip. A NULL
+    text counts as empty and has no ids; other columns are ignored; repeated rows
+    each give a row.
     """
     name = ship(documents, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)[1]
-        for batch in batches:
+        replay, encoder = _encoder(name)
+        for batch in in_slices(batches):
             ids = list(encoder.encode([t or "" for t in batch.column("text").to_pylist()]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
-                ["doc_id", "ids", "n_tokens"],
-            )
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "ids": pa.array(ids, pa.binary()),
+                "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+            }
+            if decoded:
+                columns["decoded"] = pa.array(map(replay.decode, ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary, n_tokens bigint")
+    schema = f"doc_id {kind}, ids binary, n_tokens bigint" + ", decoded binary" * decoded
+    return documents.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -163,7 +170,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay = _encoder(name)[0]
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [None if i is None else replay.decode(i) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"]

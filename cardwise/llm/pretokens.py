@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 import regex
 
 #: The published split pattern of the byte-level vocabularies.
@@ -21,7 +22,14 @@ _pieces = regex.compile(SPLIT).findall
 #: A space before more white space, or at the end: there a cut before each space could part a piece.
 _uneven = re.compile(r" (?:\s|\Z)").search
 #: Characters of text that are split into words at a time.
-STRIDE = 4_000_000
+STRIDE = 2_000_000
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterable[pa.RecordBatch]:
+    """The rows of large batches, fewer at a time, so that results stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 class _Store:
@@ -49,7 +57,7 @@ class TextEncoder:
     ``remember`` results each of pieces and of words are kept for later texts.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], remember: int = 400_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], remember: int = 250_000):
         self.encode_pieces = encode_pieces
         self.pieces = _Store(remember // 4)
         self.words = _Store(remember)  # by the text after a space, with that space

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import merge_replay, mixing
+from cardwise.llm import merge_replay, mixing, repetition, toxicity
 
 #: Weights of the corpus mix, given to the sources in turn.
 MIX_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+#: Probability from which a document counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,8 +43,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = merge_replay.encode_documents(_table(spark, folder, "documents"), ranks)
-    decoded = merge_replay.decode_documents(encoded, ranks)
-    return decoded.select(
+    encoded = merge_replay.encode_documents(_table(spark, folder, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's probabilities of low quality and of toxicity, the first an input to the second."""
+    labels = labels.withColumn("low_quality", 1 - F.col("quality"))
+    chain = toxicity.fit_chain(documents, labels, ["low_quality", "toxic"])
+    return toxicity.score(documents, chain).withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by classifiers learned from the labelled ones."""
+    return toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts of every document and whether it passes the quality rules."""
+    return repetition.judge_repetition(_table(spark, folder, "documents"))
