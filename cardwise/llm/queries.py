@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import merge_replay, mixing, repetition, toxicity
+from cardwise.llm import jaccard, merge_replay, mixing, repetition, toxicity
 
 #: Weights of the corpus mix, given to the sources in turn.
 MIX_WEIGHTS = (5, 2, 1)
@@ -64,3 +64,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts of every document and whether it passes the quality rules."""
     return repetition.judge_repetition(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more of their five-word shingles."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"))
