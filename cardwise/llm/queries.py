@@ -20,7 +20,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A public tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -42,7 +42,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoded = merge_replay.encode_documents(_table(spark, folder, "documents"), ranks, decoded=True)
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
@@ -50,7 +50,7 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each document's probabilities of low quality and of toxicity, the first an input to the second."""
+    """The documents with their probabilities of low quality and of toxicity, the first an input to the second."""
     labels = labels.withColumn("low_quality", 1 - F.col("quality"))
     chain = toxicity.fit_chain(documents, labels, ["low_quality", "toxic"])
     return toxicity.score(documents, chain).withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
@@ -58,12 +58,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by classifiers learned from the labelled ones."""
-    return toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    scored = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "p_low_quality", "p_toxic", "toxic")
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts of every document and whether it passes the quality rules."""
-    return repetition.judge_repetition(_table(spark, folder, "documents"))
+    judged = repetition.judge_repetition(_table(spark, folder, "documents"))
+    return judged.select("doc_id", "repetition.*", "base_failed", "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

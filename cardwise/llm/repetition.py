@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: Largest share of a text's characters, in percent, inside word n-grams that occurred before in it.
 #: Twice what is usual for web pages, so that a short text may say one sentence again.
@@ -23,7 +22,10 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars"]
+MEASURES = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars",
+    *[f"chars_in_{n}" for n in MAX_REPEATED],
+]
 
 
 def repeats(grams: np.ndarray) -> np.ndarray | None:
@@ -81,46 +83,45 @@ def measure(text: str | None) -> list[int]:
     return [len(words), word_chars, symbols, len(again), repeat_words, line_chars, *inside.values()]
 
 
-def measure_repetition(documents: DataFrame) -> DataFrame:
-    """Per document: word, symbol and repetition counts over its whole text.
+@F.arrow_udf(StructType([StructField(n, LongType()) for n in MEASURES]))
+def repetition(texts: pa.Array) -> pa.Array:
+    """Word, symbol and repetition counts of whole texts.
 
     Hashes of all word n-grams of a text roll from one length to the next;
     ``chars_in_5`` to ``chars_in_10`` count the characters inside n-grams that occurred
     before and ``dup_line_chars`` those of lines equal to an earlier one, while
     ``n_repeat_words`` counts words of repeated 8-word windows, first ones included.
-    Characters are code points in words. A NULL text has no
-    words; repeated rows each give a row; other columns are ignored.
+    Characters are code points in words. A NULL text has no words.
     """
-    names = COUNTS + [f"chars_in_{n}" for n in MAX_REPEATED]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.array([measure(t.as_py()) for t in batch.column("text")], dtype=np.int64)
-            columns = [pa.array(c) for c in counts.reshape(-1, len(names)).T]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *names])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join([f"doc_id {kind}", *[f"{n} bigint" for n in names]])
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    counts = np.array([measure(t.as_py()) for t in texts], dtype=np.int64).reshape(-1, len(MEASURES))
+    return pa.StructArray.from_arrays([pa.array(c) for c in counts.T], MEASURES)
 
 
-def base_failed() -> Column:
+def base_failed(counts: Column) -> Column:
     """Too few words, or too many of them in repeated 8-word windows."""
-    return (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_WORDS
-    )
+    words = counts["n_words"]
+    return (words < MIN_WORDS) | (counts["n_repeat_words"] * 100 > words * MAX_REPEAT_WORDS)
 
 
-def repeats_too_much() -> Column:
+def repeats_too_much(counts: Column) -> Column:
     """More characters inside repeated n-grams or lines than the shares above allow."""
-    verdict = F.col("dup_line_chars") * 100 > F.col("word_chars") * MAX_LINE_REPEATS
+    chars = counts["word_chars"]
+    verdict = counts["dup_line_chars"] * 100 > chars * MAX_LINE_REPEATS
     for n, percent in MAX_REPEATED.items():
-        verdict = verdict | (F.col(f"chars_in_{n}") * 100 > F.col("word_chars") * percent)
+        verdict = verdict | (counts[f"chars_in_{n}"] * 100 > chars * percent)
     return verdict
 
 
 def judge_repetition(documents: DataFrame) -> DataFrame:
-    """The measures with ``base_failed`` and ``kept``: passes the base rule and does not repeat too much."""
-    return measure_repetition(documents).withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~F.col("base_failed") & ~repeats_too_much()
+    """Add the struct ``repetition``, ``base_failed`` and ``kept`` to documents with a ``text``.
+
+    A document is kept if it passes the base rule and does not repeat too much.
+    All other columns stay; columns of these three names are replaced. Every row
+    gets its own verdict, repeated ones too.
+    """
+    counts = F.col("repetition")
+    return (
+        documents.withColumn("repetition", repetition("text"))
+        .withColumn("base_failed", base_failed(counts))
+        .withColumn("kept", ~F.col("base_failed") & ~repeats_too_much(counts))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,25 +144,22 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str], sa
 
 
 def score(documents: DataFrame, chain: list[Link]) -> DataFrame:
-    """Per document: doc_id and p_<category> for each link, over the whole text.
+    """Add p_<category> for each link, over the whole ``text``; all other columns stay.
 
-    A NULL text counts as empty. Repeated rows each give a row; other columns are
-    ignored. The chain is small: its words passed a test on a bounded sample.
+    A NULL text counts as empty. Repeated rows each get their scores; columns of
+    these names are replaced. The chain is small: a bounded number of words.
     """
     names = [f"p_{link.category}" for link in chain]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores: list[list[float]] = [[] for _ in chain]
-            for text in batch.column("text"):
-                words, before = distinct_words(text.as_py()), []
-                for link, column in zip(chain, scores, strict=True):
-                    before.append(link.probability(words, before))
-                    column.append(before[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(s, pa.float64()) for s in scores]], ["doc_id", *names]
-            )
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join([f"doc_id {kind}", *[f"{n} double" for n in names]])
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    @F.arrow_udf("struct<" + ", ".join(f"{n}: double" for n in names) + ">")
+    def scores(texts: pa.Array) -> pa.Array:
+        columns: list[list[float]] = [[] for _ in chain]
+        for text in texts:
+            words, before = distinct_words(text.as_py()), []
+            for link, column in zip(chain, columns, strict=True):
+                before.append(link.probability(words, before))
+                column.append(before[-1])
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], names)
+
+    scored = documents.withColumn("_scores", scores("text"))
+    return scored.withColumns({n: F.col("_scores")[n] for n in names}).drop("_scores")
