@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwise.llm.written import Written
 from cardwise.operators.components import connected_components
 from cardwise.session import shared_dir
 
@@ -133,8 +135,8 @@ def _prefixes(documents: DataFrame, commonness: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"shingle bigint, doc_id {kind}")
 
 
-def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Whole shingle sets of the wanted documents, and of few others: (doc_id, grams)."""
+def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole texts of the wanted documents, and of few others, compressed: (doc_id, packed)."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     words = wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
@@ -150,31 +152,36 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             rows = np.flatnonzero(shared.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1)
             for some in np.array_split(rows, len(rows) // 1000 + 1):
                 part = batch.take(pa.array(some))
-                grams = [shingles(t.as_py()).tobytes() for t in part.column("text")]
+                packed = [zlib.compress((t or "").encode("utf-8", "surrogatepass"), 1) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(grams, pa.binary())], ["doc_id", "grams"])
+                    [part.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, f"doc_id {kind}, grams binary")
+    return documents.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, f"doc_id {kind}, packed binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b"))
+@lru_cache(maxsize=256)
+def _unpacked(packed: bytes) -> np.ndarray:
+    return shingles(zlib.decompress(packed).decode("utf-8", "surrogatepass"))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough. Sets are made anew: texts take less room."""
+    left = texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("text_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            for x, y in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
+                x, y = _unpacked(x.as_py()), _unpacked(y.as_py())
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 both = int((y[at] == x).sum())
                 keep.append(100 * both >= similar * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         run, f"a {kind}, b {kind}"
     )
 
@@ -207,12 +214,13 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
         F.min("doc_id").alias("node")
     ).checkpoint()
 
-    entries = _prefixes(documents, commonness).checkpoint()
-    shared = entries.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
+    entries = Written(_prefixes(documents, commonness))
+    shared = entries.rows.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
     members = sized.select("doc_id", "digest").join(classes, "digest").select("doc_id", "node", "n_shingles")
-    lists = entries.join(shared, "shingle").join(members, "doc_id").select(
+    lists = entries.rows.join(shared, "shingle").join(members, "doc_id").select(
         "shingle", "node", "n_shingles"
     ).distinct().checkpoint()
+    entries.remove()
     alike = ["size", "low", "mix", "total"]
     distinct = (
         lists.groupBy("shingle").agg(
@@ -222,10 +230,8 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
         .where(F.col("size") > 1).groupBy(*alike).agg(F.min("shingle").alias("shingle")).select("shingle")
     )
     lists = lists.join(distinct, "shingle").checkpoint()
-    sets = _sets(documents, lists.select(F.col("node").alias("doc_id")).distinct())
-    sets = sets.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = sets.dropDuplicates(["doc_id"]).checkpoint()
-    component = _joined(lists, sets, similar)
+    texts = _texts(documents, lists.select(F.col("node").alias("doc_id")).distinct()).checkpoint()
+    component = _joined(lists, texts, similar)
 
     named = classes.select("digest", "node").join(component, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")
@@ -235,7 +241,7 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     )
 
 
-def _joined(lists: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """Components (node, component) of the links between documents that share a list."""
     kind = lists.schema["node"].dataType
     links = lists.sparkSession.createDataFrame([], f"node {kind.simpleString()}, component {kind.simpleString()}")
@@ -262,7 +268,7 @@ def _joined(lists: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
         pairs = placed.join(chosen, "shingle").where(near & (F.col("component") != F.col("c_b"))).select(
             F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")
         ).distinct()
-        found = _linked(pairs, sets, similar).checkpoint()
+        found = _linked(pairs, texts, similar).checkpoint()
         if not found.isEmpty():
             known = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
             links = connected_components(known.unionByName(found)).checkpoint()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import jaccard, merge_replay, mixing, repetition, toxicity
+from cardwise.llm import jaccard, lengths, merge_replay, mixing, neighbours, packed_ids, repetition, toxicity
 
 #: Weights of the corpus mix, given to the sources in turn.
 MIX_WEIGHTS = (5, 2, 1)
@@ -71,3 +71,21 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 or more of their five-word shingles."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """What every context limit would keep of the encoded documents."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    return lengths.length_histogram(merge_replay.encode_documents(_table(spark, folder, "documents"), ranks))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in packed token files, read back from them."""
+    documents = _table(spark, folder, "documents")
+    written = packed_ids.write_packed(documents, vocabulary("byte_bpe_50k.json"), end_id=2)
+    return packed_ids.read_packed(spark, written)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector id."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
