@@ -196,7 +196,9 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
 
     - Only the rarest fifth of each document's shingles takes part (see ``prefix``).
     - Shingles of one document only, and ones with the same documents as another, go.
-    - Sizes must be within the threshold of each other.
+    - Sizes must be within the threshold of each other, and both documents must have
+      enough rare shingles in common with any others: a link of two sizes needs an
+      overlap that the remaining shingles alone cannot reach.
     - In every round each remaining shingle compares some of its documents with all
       its others, except with those already in the same component. They are then
       done, and so are shingles whose documents are all in one component. The number
@@ -227,9 +229,13 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
             F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mix"),
             F.sum(F.pmod(F.hash("node"), F.lit(1 << 30))).alias("total"),
         )
-        .where(F.col("size") > 1).groupBy(*alike).agg(F.min("shingle").alias("shingle")).select("shingle")
+        .where(F.col("size") > 1).groupBy(*alike).agg(
+            F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight")
+        ).select("shingle", "weight")
     )
     lists = lists.join(distinct, "shingle").checkpoint()
+    common = lists.groupBy("node").agg(F.sum("weight").alias("common"))
+    lists = lists.drop("weight").join(common, "node").checkpoint()
     texts = _texts(documents, lists.select(F.col("node").alias("doc_id")).distinct()).checkpoint()
     component = _joined(lists, texts, similar)
 
@@ -245,12 +251,12 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """Components (node, component) of the links between documents that share a list."""
     kind = lists.schema["node"].dataType
     links = lists.sparkSession.createDataFrame([], f"node {kind.simpleString()}, component {kind.simpleString()}")
-    compared = 2
+    compared, tested = 2, None
     while True:
         sizes = links.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
         labels = links.join(sizes, "component")
         placed = lists.join(labels, "node", "left").select(
-            "shingle", "node", "n_shingles", F.coalesce("component", "node").alias("component"),
+            "shingle", "node", "n_shingles", "common", F.coalesce("component", "node").alias("component"),
             F.coalesce("members", F.lit(1)).alias("members"),
         ).checkpoint()
         several = placed.groupBy("shingle").agg(
@@ -259,20 +265,26 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
         placed = placed.join(several, "shingle").checkpoint()
         if placed.isEmpty():
             return links
-        # Members of small components first: a large one needs no comparison within itself.
-        turn = Window.partitionBy("shingle").orderBy("members", F.xxhash64("node"), "node")
+        # Members of large components first: they compare with outsiders only, and most of those soon link.
+        turn = Window.partitionBy("shingle").orderBy(F.desc("members"), F.xxhash64("node"), "node")
         chosen = placed.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= compared).select(
-            "shingle", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b")
+            "shingle", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("common").alias("common_b"),
+            F.col("component").alias("c_b"),
         ).checkpoint()
-        near = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * similar
+        smaller, larger = F.least("n_shingles", "n_b"), F.greatest("n_shingles", "n_b")
+        needed = F.ceil((smaller + larger) * similar / (100 + similar) - F.lit(1e-6))
+        others = F.ceil(larger * similar / 100 - F.lit(1e-6)) - 1  # shingles outside the rarest ones
+        near = (smaller * 100 >= larger * similar) & (F.least("common", "common_b") >= needed - others)
         pairs = placed.join(chosen, "shingle").where(near & (F.col("component") != F.col("c_b"))).select(
             F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")
         ).distinct()
+        pairs = (pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs).checkpoint()
+        tested = tested.unionByName(pairs) if tested else pairs
         found = _linked(pairs, texts, similar).checkpoint()
         if not found.isEmpty():
             known = links.select(F.col("node").alias("a"), F.col("component").alias("b"))
             links = connected_components(known.unionByName(found)).checkpoint()
         lists = placed.join(
             chosen.select("shingle", F.col("b").alias("node")), ["shingle", "node"], "left_anti"
-        ).select("shingle", "node", "n_shingles")
+        ).select("shingle", "node", "n_shingles", "common")
         compared *= 4
