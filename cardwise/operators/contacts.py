@@ -1,13 +1,7 @@
 """Customers linked by a shared phone or e-mail, grouped into connected components.
 
-Customers and contact values form a bipartite graph (customer -- phone value,
-customer -- e-mail value). No customer pairs are ever built: a contact shared
-by very many customers is one vertex with many edges, not a quadratic set of
-pairs. Components are found by min-label propagation: every contact takes the
-least label of its customers and every customer the least label of its
-contacts, each step one aggregation that combines map-side. The loop stops when
-no label changes; lineage is cut by checkpointing to the shared folder every
-few rounds.
+No customer pairs are ever built: a contact shared by very many customers links
+each of them to the least one. Chains of any length are followed in few rounds.
 """
 
 from __future__ import annotations
@@ -15,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.session import shared_dir
-
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 1000
+from cardwise.operators.components import connected_components
 
 
 def contact_edges(c: DataFrame) -> DataFrame:
@@ -31,31 +22,12 @@ def contact_edges(c: DataFrame) -> DataFrame:
 
 def shared_contact_groups(c: DataFrame) -> DataFrame:
     """One row per customer in a group of two or more: ssn, group_id (least ssn), group_size."""
-    spark = c.sparkSession
-    shared_dir(spark)
-    edges = contact_edges(c)
-    # Only contacts held by two or more customers can link anyone.
-    linking = edges.groupBy("contact").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("contact")
-    edges = edges.join(linking, "contact", "left_semi").checkpoint()
-    labels = edges.select("ssn").distinct().withColumn("label", F.col("ssn"))
-    rounds = 0
-    while True:
-        rounds += 1
-        contact_label = edges.join(labels, "ssn").groupBy("contact").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(contact_label, "contact").groupBy("ssn").agg(F.min("label").alias("label"))
-        )
-        # Reliable checkpoints in the shared folder survive a lost executor and cut lineage.
-        new_labels = new_labels.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else new_labels.cache()
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), "ssn")
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels.unpersist()
-        labels = new_labels
-        if changed == 0 or rounds >= MAX_ROUNDS:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").where(F.col("group_size") > 1).select(
-        "ssn", F.col("label").cast("int").alias("group_id"), "group_size"
+    edges = contact_edges(c).where(F.col("ssn").isNotNull())
+    # A contact links its customers to the least of them, so it gives as many links as it has customers.
+    least = edges.groupBy("contact").agg(F.min("ssn").alias("least"))
+    links = edges.join(least, "contact").select(F.col("ssn").alias("a"), F.col("least").alias("b"))
+    labels = connected_components(links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("ssn"), F.col("component").cast("int").alias("group_id"), "group_size"
     )

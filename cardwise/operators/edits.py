@@ -39,7 +39,7 @@ def normalize_edits(edits: DataFrame, customers: DataFrame, dedupe: bool = True)
     invalid_value. Copies of one edit_seq are identical, so one is kept.
     """
     field, value = F.col("field"), F.col("new_value")
-    known = customers.select(F.col("ssn").cast("long").alias("_known_ssn")).distinct()
+    known = customers.select(F.col("ssn").cast("long").alias("_known_ssn"))  # unique: no row is doubled
     one_each = edits.dropDuplicates(["edit_seq"]) if dedupe else edits
     tagged = one_each.join(known, one_each.ssn == known._known_ssn, "left")
     invalid = (

@@ -32,8 +32,11 @@ def _elements(body: Column) -> Column:
 
 
 def _complete_array(body: Column) -> Column:
-    """The body, ignoring surrounding white space, starts with '[' and ends with ']'."""
-    return body.rlike(r"^[ \t\r\n]*\[") & body.rlike(r"\][ \t\r\n]*\z")
+    """The body is one whole JSON array: it stays one value inside other brackets."""
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    bracketed = body.rlike(r"^[ \t\r\n]*\[") & body.rlike(r"\][ \t\r\n]*\z")
+    return F.coalesce(bracketed & (F.size(listed) == 1) & named.isNotNull(), F.lit(False))
 
 
 def with_outcome(feed: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.money import pct
 
-MAX_CATEGORY_VALUES = 10000
 
 LOAN_COLUMNS = (
     "Application_ID", "Application_Status", "Credit_History", "Dependents", "Education",
@@ -74,12 +73,8 @@ def status_crosstab(loans: DataFrame, by: str = "Self_Employed") -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("applications"))
     # The grid pairs every occurring status with every occurring ``by`` value. The
     # values are the distinct codes of one categorical column, gathered once by a
-    # scalar subquery and capped like Spark's pivot, so the grid is bounded.
-    values = cells.agg(F.collect_set("by_value").alias("v")).select(
-        F.when(F.size("v") <= MAX_CATEGORY_VALUES, F.col("v")).otherwise(
-            F.raise_error(F.lit(f"more than {MAX_CATEGORY_VALUES} distinct values in {by}"))
-        )
-    ).scalar()
+    # scalar subquery over the counted cells.
+    values = cells.agg(F.collect_set("by_value").alias("v")).scalar()
     grid = cells.select("application_status").distinct().select(
         "application_status", F.explode(values).alias("by_value")
     )

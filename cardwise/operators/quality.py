@@ -46,8 +46,8 @@ def primary_key_violations(conformed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def foreign_key_violations(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Transaction records whose non-NULL customer or branch reference has no record."""
-    cust_keys = customers.where(F.col("ssn").isNotNull()).select(F.col("ssn").alias("cust_ssn")).distinct()
-    branch_keys = branches.where(F.col("branch_code").isNotNull()).select("branch_code").distinct()
+    cust_keys = customers.where(F.col("ssn").isNotNull()).select(F.col("ssn").alias("cust_ssn"))
+    branch_keys = branches.where(F.col("branch_code").isNotNull()).select("branch_code")
     missing_cust = transactions.where(F.col("cust_ssn").isNotNull()).join(cust_keys, "cust_ssn", "left_anti").select(
         "transaction_id", F.lit("cust_ssn").alias("column_name"), F.col("cust_ssn").alias("missing_value")
     )

@@ -58,6 +58,8 @@ def publish_pointer(spark: SparkSession, folder: str, text: str) -> None:
     finally:
         out.close()
     while not fs_.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{folder}/{seq:012d}")):
+        if not fs_.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{seq:012d}")):
+            raise OSError(f"cannot publish {folder}/{seq:012d}")
         seq += 1
 
 

@@ -53,7 +53,7 @@ class _HttpJsonReader(DataSourceReader):
 
     def read(self, partition):
         status, body = fetch(partition.url, self.timeout)
-        fetched_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        fetched_at = datetime.datetime.now(datetime.timezone.utc)
         yield (partition.fetch_id, partition.url, status, fetched_at, body)
 
 
