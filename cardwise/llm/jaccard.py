@@ -49,16 +49,15 @@ def _counter(grams: np.ndarray) -> np.ndarray:
 
 
 def prefix(grams: np.ndarray, commonness: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
-    """The rarest shingles of a set, as many as leave too few others for a link.
+    """The rarest shingles of a set, rarest first, as many as leave too few others for a link.
 
     All documents order shingles alike. So two sets that are similar enough have a
-    shingle in common among these: without one, the overlap is below the bound.
+    shingle in common among these: without one, the overlap is below the bound. A
+    shingle is given as a number that sorts by how common it is, then by its hash.
     """
     keep = len(grams) - -(-similar * len(grams) // 100) + 1
-    if keep >= len(grams):
-        return grams
-    key = commonness[_counter(grams)].astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
-    return grams[np.argsort(key, kind="stable")[:keep]]
+    common = commonness[_counter(grams)].astype(np.int64) - 128
+    return np.sort(common << 56 | (grams >> np.uint64(8)).view(np.int64))[:keep]
 
 
 def _summaries(documents: DataFrame) -> DataFrame:
@@ -118,7 +117,10 @@ def _commonness(counts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, commonness: np.ndarray) -> DataFrame:
-    """The columns of the document by shingle matrix that can bring a link about: (shingle, doc_id)."""
+    """The entries of the document by shingle matrix that can bring a link about.
+
+    With each (shingle, doc_id) comes ``place``, how many shingles of the document are rarer.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(commonness)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +129,13 @@ def _prefixes(documents: DataFrame, commonness: np.ndarray) -> DataFrame:
                 part = batch.slice(start, 1000)
                 sets = [prefix(shingles(t.as_py()), shared.value) for t in part.column("text")]
                 rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+                places = np.concatenate([np.arange(len(s), dtype=np.int32) for s in sets])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(sets).view(np.int64)), part.column("doc_id").take(rows)],
-                    ["shingle", "doc_id"])
+                    [pa.array(np.concatenate(sets)), part.column("doc_id").take(rows), pa.array(places)],
+                    ["shingle", "doc_id", "place"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"shingle bigint, doc_id {kind}")
+    return documents.select("doc_id", "text").mapInArrow(run, f"shingle bigint, doc_id {kind}, place int")
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -196,6 +199,8 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
 
     - Only the rarest fifth of each document's shingles takes part (see ``prefix``).
     - Shingles of one document only, and ones with the same documents as another, go.
+    - The first shingle that two documents have in common, from the rarest on, must
+      leave enough others in both for a link; they are compared through no other.
     - Sizes must be within the threshold of each other, and both documents must have
       enough rare shingles in common with any others: a link of two sizes needs an
       overlap that the remaining shingles alone cannot reach.
@@ -218,10 +223,10 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
 
     entries = Written(_prefixes(documents, commonness))
     shared = entries.rows.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
-    members = sized.select("doc_id", "digest").join(classes, "digest").select("doc_id", "node", "n_shingles")
-    lists = entries.rows.join(shared, "shingle").join(members, "doc_id").select(
-        "shingle", "node", "n_shingles"
-    ).distinct().checkpoint()
+    one_of_each = classes.select(F.col("node").alias("doc_id"), "n_shingles")
+    lists = entries.rows.join(shared, "shingle").join(one_of_each, "doc_id").groupBy(
+        "shingle", F.col("doc_id").alias("node"), "n_shingles"
+    ).agg(F.min("place").alias("place")).checkpoint()
     entries.remove()
     alike = ["size", "low", "mix", "total"]
     distinct = (
@@ -256,7 +261,7 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
         sizes = links.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
         labels = links.join(sizes, "component")
         placed = lists.join(labels, "node", "left").select(
-            "shingle", "node", "n_shingles", "common", F.coalesce("component", "node").alias("component"),
+            "shingle", "node", "n_shingles", "place", "common", F.coalesce("component", "node").alias("component"),
             F.coalesce("members", F.lit(1)).alias("members"),
         ).checkpoint()
         several = placed.groupBy("shingle").agg(
@@ -268,13 +273,16 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
         # Members of large components first: they compare with outsiders only, and most of those soon link.
         turn = Window.partitionBy("shingle").orderBy(F.desc("members"), F.xxhash64("node"), "node")
         chosen = placed.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= compared).select(
-            "shingle", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("common").alias("common_b"),
-            F.col("component").alias("c_b"),
+            "shingle", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("place").alias("place_b"),
+            F.col("common").alias("common_b"), F.col("component").alias("c_b"),
         ).checkpoint()
         smaller, larger = F.least("n_shingles", "n_b"), F.greatest("n_shingles", "n_b")
         needed = F.ceil((smaller + larger) * similar / (100 + similar) - F.lit(1e-6))
         others = F.ceil(larger * similar / 100 - F.lit(1e-6)) - 1  # shingles outside the rarest ones
-        near = (smaller * 100 >= larger * similar) & (F.least("common", "common_b") >= needed - others)
+        left = F.least(F.col("n_shingles") - F.col("place"), F.col("n_b") - F.col("place_b"))
+        near = (
+            (smaller * 100 >= larger * similar) & (left >= needed) & (F.least("common", "common_b") >= needed - others)
+        )
         pairs = placed.join(chosen, "shingle").where(near & (F.col("component") != F.col("c_b"))).select(
             F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")
         ).distinct()
@@ -286,5 +294,5 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
             links = connected_components(known.unionByName(found)).checkpoint()
         lists = placed.join(
             chosen.select("shingle", F.col("b").alias("node")), ["shingle", "node"], "left_anti"
-        ).select("shingle", "node", "n_shingles", "common")
+        ).select("shingle", "node", "n_shingles", "place", "common")
         compared *= 4
