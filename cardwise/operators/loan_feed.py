@@ -24,7 +24,6 @@ FEED_COLUMNS = (
     "education", "gender", "income", "married", "property_area", "self_employed",
     "loan_term_months", "notes",
 )
-MAX_EXTRA_FIELDS = 1000
 
 
 def _elements(body: Column) -> Column:
@@ -77,39 +76,36 @@ def feed_objects(feed: DataFrame) -> DataFrame:
 
 
 def _field(obj: Column, name: str, integer: bool) -> Column:
-    text = F.try_variant_get(obj, f"$['{name}']", "string")
+    if name and not set(name) & set("'?"):
+        text = F.try_variant_get(obj, f"$['{name}']", "string")
+    else:  # a path cannot name such a field
+        text = F.from_json(F.to_json(obj), "map<string,string>")[name]
     return integer_text(text) if integer else text
 
 
 def extra_field_names(objects: DataFrame) -> list[str]:
-    """Names of object fields beyond the known ones, gathered with a bound on their number."""
-    known = set(FEED_TEXT_FIELDS) | set(FEED_INTEGER_FIELDS)
+    """Names of object fields beyond the known ones; each becomes a column or part of one."""
     keys = objects.select(F.explode(F.json_object_keys(F.to_json("obj"))).alias("k"))
-    found = keys.where(~F.col("k").isin(*known)).distinct().limit(MAX_EXTRA_FIELDS + 1)
-    result = sorted(r.k for r in found.collect())
-    if len(result) > MAX_EXTRA_FIELDS:
-        raise ValueError(f"loan feed objects carry more than {MAX_EXTRA_FIELDS} unknown fields")
-    return result
+    found = keys.where(~F.col("k").isin(*FEED_TEXT_FIELDS, *FEED_INTEGER_FIELDS)).distinct()
+    return sorted(r.k for r in found.collect())
 
 
 def flatten_feed(feed: DataFrame, pass_through: bool = True) -> DataFrame:
     """One row per object of a loaded response with the fields under lower-case names.
 
-    Unknown fields pass through as text columns when ``pass_through`` is set.
+    Unknown fields pass through as text columns when ``pass_through`` is set. Names
+    that differ only in case share a column, which takes the first value that is
+    not NULL, the known name's before others'. A field called like the column
+    ``fetch_id`` goes to ``feed_fetch_id``.
     """
     objects = feed_objects(feed)
-    cols = [F.col("fetch_id")]
-    for name in ("Application_ID", "Application_Status"):
-        cols.append(_field(F.col("obj"), name, False).alias(name.lower()))
-    cols.append(_field(F.col("obj"), "Credit_History", True).alias("credit_history"))
-    for name in ("Dependents", "Education", "Gender", "Income", "Married", "Property_Area", "Self_Employed"):
-        cols.append(_field(F.col("obj"), name, False).alias(name.lower()))
-    cols.append(_field(F.col("obj"), "Loan_Term_Months", True).alias("loan_term_months"))
-    cols.append(_field(F.col("obj"), "Notes", False).alias("notes"))
-    if pass_through:
-        for name in extra_field_names(objects):
-            cols.append(_field(F.col("obj"), name, False).alias(name.lower()))
-    return objects.select(*cols)
+    names = [*FEED_TEXT_FIELDS, *FEED_INTEGER_FIELDS, *(extra_field_names(objects) if pass_through else [])]
+    integers = {name.lower() for name in FEED_INTEGER_FIELDS}
+    values: dict[str, list[Column]] = {column: [] for column in FEED_COLUMNS[1:]}
+    for name in names:
+        column = "feed_fetch_id" if name.lower() == "fetch_id" else name.lower()
+        values.setdefault(column, []).append(_field(F.col("obj"), name, column in integers))
+    return objects.select("fetch_id", *[F.coalesce(*fields).alias(column) for column, fields in values.items()])
 
 
 def quarantined_responses(feed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,6 +222,20 @@ def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_af
     return target
 
 
+def publish_tables(spark: SparkSession, root: str, version: str, tables: Callable[[], dict[str, DataFrame]]) -> str:
+    """Write a job's tables to ``root/versions/<version>`` and make that the current version.
+
+    A version that is current already is left as it is, and ``tables`` is not called.
+    Readers keep the previous version until all tables are written. Returns the folder.
+    """
+    target = f"{root}/versions/{version}"
+    if fs.read_pointer(spark, f"{root}/_CURRENT") != version:
+        for name, table in tables().items():
+            table.write.mode("overwrite").parquet(f"{target}/{name}")
+        fs.publish_pointer(spark, f"{root}/_CURRENT", version)
+    return target
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     version = fs.read_pointer(spark, f"{root}/_CURRENT")
     return f"{root}/versions/{version}" if version else None

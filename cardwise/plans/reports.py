@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from cardwise.operators import (
     analytics, billing, conform, contacts, edits, loan_feed, loans, lookups, models, quality, sketches,
     spending,
 )
-from cardwise.plans.catalog import card_warehouse
-from cardwise.session import use_utc
-from cardwise.sources.raw import read_raw
+from cardwise.plans.catalog import CARD_SOURCES, card_warehouse, publish_tables, rules_digest, warehouse_root
+from cardwise.session import shared_dir, use_utc
+from cardwise.sources import fs
+from cardwise.sources.raw import read_raw, table_path
 
 
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,10 +191,19 @@ def normalize_customer_edits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_customer_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The edited customers, written as a new snapshot; refused edits go to ``rejected`` beside it."""
     use_utc(spark)
-    wh = card_warehouse(spark, source_dir)
-    normalized = edits.normalize_edits(read_raw(spark, source_dir, "customer_edits"), wh.customers)
-    return edits.apply_edits(wh.customers, normalized)
+
+    def tables() -> dict[str, DataFrame]:
+        wh = card_warehouse(spark, source_dir)
+        normalized = edits.normalize_edits(read_raw(spark, source_dir, "customer_edits"), wh.customers)
+        return {
+            "customers": edits.apply_edits(wh.customers, normalized),
+            "rejected": normalized.where(~F.col("accepted")).select(*edits.EDIT_COLUMNS),
+        }
+
+    target = _published(spark, source_dir, "edited-customers", [*CARD_SOURCES, "customer_edits"], tables)
+    return spark.read.parquet(f"{target}/customers")
 
 
 def update_customer_field(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,13 +273,32 @@ def loan_payload_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_feed.classify_responses(read_raw(spark, source_dir, "loan_feed"))
 
 
+def _published(
+    spark: SparkSession, source_dir: str, job: str, inputs: list[str], tables: Callable[[], dict[str, DataFrame]]
+) -> str:
+    """Folder of a job's written tables, made once for these inputs and rules."""
+    version = f"{fs.fingerprint(spark, *[table_path(source_dir, n) for n in inputs])}-{rules_digest()}"
+    return publish_tables(spark, f"{warehouse_root(spark, source_dir)}/{job}", version, tables)
+
+
 def load_loan_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loan_feed.flatten_feed(read_raw(spark, source_dir, "loan_feed"))
+    """The feed's applications, written as the new loan table; other responses go to ``rejected`` beside it."""
+    feed = read_raw(spark, source_dir, "loan_feed")
+    target = _published(spark, source_dir, "loan-feed", ["loan_feed"], lambda: {
+        "applications": loan_feed.flatten_feed(feed), "rejected": loan_feed.quarantined_responses(feed),
+    })
+    return spark.read.parquet(f"{target}/applications")
 
 
 def upsert_loan_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan table with the feed merged into it, written; other responses go to ``rejected`` beside it."""
     use_utc(spark)
-    return loan_feed.upsert_applications(_loans(spark, source_dir), read_raw(spark, source_dir, "loan_feed"))
+    feed = read_raw(spark, source_dir, "loan_feed")
+    target = _published(spark, source_dir, "merged-loans", ["loan_applications", "loan_feed"], lambda: {
+        "applications": loan_feed.upsert_applications(_loans(spark, source_dir), feed),
+        "rejected": loan_feed.quarantined_responses(feed),
+    })
+    return spark.read.parquet(f"{target}/applications")
 
 
 def trained_loan_model(spark: SparkSession, source_dir: str):
@@ -277,11 +306,6 @@ def trained_loan_model(spark: SparkSession, source_dir: str):
     shared folder (keyed by the input files and the rules), and loaded afterwards."""
     from pyspark.ml import PipelineModel
 
-    from cardwise.plans.catalog import rules_digest
-    from cardwise.session import shared_dir
-    from cardwise.sources import fs
-    from cardwise.sources.raw import table_path
-
     code = hashlib.sha256(inspect.getsource(models).encode("utf-8")).hexdigest()[:12]
     key = f"{fs.fingerprint(spark, table_path(source_dir, 'loan_applications'))}-{rules_digest()}-{code}"
     path = f"{shared_dir(spark)}/models/loan-approval-{key}"
