@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b`` of one type; NULL ends and links of a
     node with itself add nothing. Links are redrawn to ever smaller neighbours,
     first from larger and then from smaller ones, until each node points at the
-    smallest of its component. That takes a number of rounds that grows with the
+    smallest of its component and at nothing else. That takes a number of rounds that grows with the
     logarithm of the longest chain, and never more links than there were. Every
     round is written to the shared checkpoint folder.
     """
@@ -22,12 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).distinct().checkpoint()
-    before = None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.max(F.xxhash64("b", "a"))).first()
-        if state == before:
-            break
-        before = state
+    while not _settled(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = both.where(F.col("b") > F.col("a")).join(lowest, "a").select(
@@ -42,3 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether each node that points at a smaller one does so once, and nothing points at it."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where(
+        F.col("out") + F.col("into") > 1
+    ).isEmpty()
