@@ -256,7 +256,7 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """Components (node, component) of the links between documents that share a list."""
     kind = lists.schema["node"].dataType
     links = lists.sparkSession.createDataFrame([], f"node {kind.simpleString()}, component {kind.simpleString()}")
-    compared, tested = 2, None
+    compared, tested = 4, None
     while True:
         sizes = links.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
         labels = links.join(sizes, "component")
@@ -294,5 +294,7 @@ def _joined(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
             links = connected_components(known.unionByName(found)).checkpoint()
         lists = placed.join(
             chosen.select("shingle", F.col("b").alias("node")), ["shingle", "node"], "left_anti"
-        ).select("shingle", "node", "n_shingles", "place", "common")
-        compared *= 4
+        ).select("shingle", "node", "n_shingles", "place", "common").checkpoint()
+        if lists.isEmpty():
+            return links
+        compared *= 16
