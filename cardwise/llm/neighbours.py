@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,8 +15,10 @@ from cardwise.session import shared_dir
 
 #: Curves, projected dimensions of each, and bits for a dimension.
 CURVES, DIMENSIONS, BITS = 24, 10, 6
-#: Vectors in a stretch of a curve. A query meets its own stretch and the two beside it.
-STRETCH = 1024
+#: A query meets at least one vector in so many before it and after it on every curve.
+SHARE = 100
+#: Least and most vectors in a stretch of a curve; the most still fit a task.
+STRETCH, LONGEST = 1024, 1 << 16
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -51,6 +55,35 @@ def curve_keys(vectors: np.ndarray, curve: int, seed: int) -> np.ndarray:
     return hilbert_keys(np.clip(cells * (1 << BITS), 0, (1 << BITS) - 1), BITS)
 
 
+def stretches(count: int) -> tuple[int, int]:
+    """For so many vectors, the length of a stretch, and how many stretches to either side a query meets.
+
+    Both follow the count: without clusters, the true neighbours of a vector lie
+    ever further from it along a curve, nearly in proportion to the table.
+    """
+    wanted = max(STRETCH, -(-count // SHARE))
+    beside = -(-wanted // LONGEST)
+    return -(-wanted // beside), beside
+
+
+def closest(data: np.ndarray, names: np.ndarray, asked: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Names and distances of the ``most`` nearest rows of ``data`` for each asked vector, ties to the smaller name.
+
+    A matrix product finds the few that can be among them; only their distances are worked out exactly.
+    """
+    squares = (data**2).sum(axis=1)
+    step = max(1, (1 << 22) // len(data))
+    for start in range(0, len(asked), step):
+        some = asked[start : start + step]
+        for vector, rough in zip(some, squares - 2 * some @ data.T, strict=True):
+            last = min(most, len(data)) - 1
+            rounding = 1e-11 * (squares.max() + vector @ vector)
+            near = np.flatnonzero(~(rough > np.partition(rough, last)[last] + rounding))
+            scores = np.sqrt(((data[near] - vector) ** 2).sum(axis=1))
+            best = np.lexsort((names[near], scores))[:most]
+            yield names[near][best], scores[best]
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> DataFrame:
     """The ``k`` nearest other vectors found for each query: query_id, rank, vec_id, score.
 
@@ -58,8 +91,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> Da
     is the Euclidean distance of the original vectors in double precision, ties to
     the smaller vec_id. Several curves each bring the vectors into an order that
     keeps near ones together, and are cut into stretches of equal size. A query is
-    compared with all vectors of its stretch and of its neighbours on every curve;
-    the best are merged. Equal vectors take one place on the curves, however many
+    compared with all vectors of its stretch and of those beside it on every curve;
+    the best are merged. The share of the table that a query meets does not shrink
+    as the table grows (see ``stretches``), so neither does recall. Equal vectors take one place on the curves, however many
     they are, and are told apart at the end.
 
     Vectors that are NULL, zero, of another length than most, or that hold a NULL
@@ -80,6 +114,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> Da
     turn = Window.partitionBy("point").orderBy("vec_id")
     copies = named.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= k + 1).select("point", "vec_id")
 
+    length, beside = stretches(points.count())
+
     @F.arrow_udf("array<bigint>")
     def keys(embeddings: pa.Array) -> pa.Array:
         data = np.array(embeddings.flatten(), dtype=np.float64).reshape(len(embeddings), -1)
@@ -89,11 +125,11 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> Da
     placed = running_total(
         points.select("point", "asks", F.posexplode(keys("embedding")).alias("curve", "key")).withColumn("one", F.lit(1)),
         ["curve", "key", "point"], "one", "place",
-    ).select("point", "asks", F.floor(F.col("place") / STRETCH).alias("stretch"))
+    ).select("point", "asks", F.floor(F.col("place") / length).alias("stretch"))
     vectors_of = points.select("point", "embedding")
     there = placed.select("point", "stretch").distinct().join(vectors_of, "point")
     asked = placed.where("asks").select(
-        "point", F.explode(F.array(*[F.col("stretch") + d for d in (-1, 0, 1)])).alias("stretch")
+        "point", F.explode(F.sequence(F.col("stretch") - beside, F.col("stretch") + beside)).alias("stretch")
     ).distinct().join(vectors_of, "point").select(
         F.col("stretch").alias("near"), F.col("point").alias("query"), F.col("embedding").alias("asked")
     )
@@ -101,11 +137,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> Da
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(others):
-            points_there, data = others["point"].to_numpy(), np.stack(others["embedding"])
-            for query, vector in zip(queries["query"], queries["asked"], strict=True):
-                scores = np.sqrt(((data - vector) ** 2).sum(axis=1))
-                best = np.lexsort((points_there, scores))[: k + 1]
-                found.append(pd.DataFrame({"query": query, "point": points_there[best], "score": scores[best]}))
+            best = closest(np.stack(others["embedding"]), others["point"].to_numpy(), np.stack(queries["asked"]), k + 1)
+            for query, (points_there, scores) in zip(queries["query"], best, strict=True):
+                found.append(pd.DataFrame({"query": query, "point": points_there, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "point": [], "score": []})
 
     kind = vectors.schema["vec_id"].dataType.simpleString()

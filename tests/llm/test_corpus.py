@@ -165,6 +165,22 @@ def test_neighbours_equal_brute_force_on_few_vectors(spark):
         assert [r.vec_id for r in got if r.query_id == query] == [i for _, i in far[:5]]
 
 
+def recall(spark, data, queries, k=10):
+    """Share of the true neighbours, by brute force, that are found for each vector number in ``queries``."""
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
+    asks = f"vec_id in ({', '.join(map(str, queries))})"
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, asks, k=k).collect()}
+    far = {q: np.argsort(((data - data[q]) ** 2).sum(axis=1))[1 : k + 1].tolist() for q in queries}
+    return np.mean([(q, i) in got for q in queries for i in far[q]])
+
+
+def test_neighbours_are_found_however_large_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 8)  # so that a small table is many times longer than the shortest stretches
+    monkeypatch.setattr(neighbours, "LONGEST", 64)
+    data = np.random.default_rng(4).normal(size=(12_000, 32))
+    assert recall(spark, data / np.linalg.norm(data, axis=1, keepdims=True), range(0, 12_000, 200)) >= 0.9
+
+
 def test_audit_finds_each_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * 9000) for i in range(200)], "page_id long, url string, html string")
     original = fixity.catalogue(pages).checkpoint()
