@@ -49,7 +49,7 @@ def curve_keys(vectors: np.ndarray, curve: int, seed: int) -> np.ndarray:
     random = np.random.default_rng([seed, curve])
     wanted = min(DIMENSIONS, vectors.shape[1])
     axes = np.linalg.qr(random.normal(size=(vectors.shape[1], wanted)))[0]
-    # Within five spreads of a unit vector's coordinate; further ones lie on the edge.
+    # Within five spreads of a coordinate of a vector of length 1; further ones lie on the edge.
     spread = 2.5 / np.sqrt(vectors.shape[1])
     cells = ((vectors @ axes) / spread + 1) * 0.375 + random.random(wanted) * 0.25
     return hilbert_keys(np.clip(cells * (1 << BITS), 0, (1 << BITS) - 1), BITS)
@@ -94,7 +94,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> Da
     compared with all vectors of its stretch and of those beside it on every curve;
     the best are merged. The share of the table that a query meets does not shrink
     as the table grows (see ``stretches``), so neither does recall. Equal vectors take one place on the curves, however many
-    they are, and are told apart at the end.
+    they are, and are told apart at the end. The curves see all vectors scaled by one
+    factor, which brings the median length to 1, so that they keep their distances.
 
     Vectors that are NULL, zero, of another length than most, or that hold a NULL
     or a non-finite number take no part. With fewer than ``k`` others, all are given.
@@ -114,13 +115,15 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, seed: int = 5) -> Da
     turn = Window.partitionBy("point").orderBy("vec_id")
     copies = named.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= k + 1).select("point", "vec_id")
 
-    length, beside = stretches(points.count())
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    table = points.agg(F.count(F.lit(1)).alias("count"), F.percentile_approx(norm, 0.5).alias("norm")).first()
+    length, beside = stretches(table["count"])
+    usual_norm = table.norm
 
     @F.arrow_udf("array<bigint>")
     def keys(embeddings: pa.Array) -> pa.Array:
         data = np.array(embeddings.flatten(), dtype=np.float64).reshape(len(embeddings), -1)
-        data = data / np.linalg.norm(data, axis=1, keepdims=True)
-        return pa.array(np.column_stack([curve_keys(data, c, seed) for c in range(CURVES)]).tolist())
+        return pa.array(np.column_stack([curve_keys(data / usual_norm, c, seed) for c in range(CURVES)]).tolist())
 
     placed = running_total(
         points.select("point", "asks", F.posexplode(keys("embedding")).alias("curve", "key")).withColumn("one", F.lit(1)),

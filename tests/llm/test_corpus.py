@@ -181,6 +181,14 @@ def test_neighbours_are_found_however_large_the_table(spark, monkeypatch):
     assert recall(spark, data / np.linalg.norm(data, axis=1, keepdims=True), range(0, 12_000, 200)) >= 0.9
 
 
+def test_neighbours_of_unequal_length_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 8)
+    luck = np.random.default_rng(6)
+    data = luck.normal(size=(6_000, 6)) * luck.uniform(0.02, 1.5, size=(6_000, 1))
+    short = np.argsort((data**2).sum(axis=1))[:600:20].tolist()
+    assert recall(spark, data, short) >= 0.9
+
+
 def test_audit_finds_each_damaged_record(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "x" * 9000) for i in range(200)], "page_id long, url string, html string")
     original = fixity.catalogue(pages).checkpoint()
