@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm.running import running_total
@@ -55,11 +55,46 @@ def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     ).select(F.coalesce("node", "_node").alias("node"))
 
 
+def _placed(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """The replica's records at the offsets that the original has them at, with their own as ``found``.
+
+    Records are matched by page_id. Where an archive has several of one page_id, those
+    with equal digests are matched first and the others in order. Records that the
+    original lacks come after its end.
+    """
+    ours, theirs = (t.withColumn("id", F.coalesce(F.concat(F.lit("="), F.col("page_id").cast("string")), F.lit(""))) for t in (original, replica))
+    several = ours.groupBy("id").count().unionByName(theirs.groupBy("id").count()).where(F.col("count") > 1).select(
+        "id", F.lit(True).alias("several")
+    ).distinct().checkpoint()
+
+    def numbered(records: DataFrame, keys: list[str]) -> DataFrame:
+        return records.withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
+
+    alike = ["id", "content", "turn"]
+    ours, theirs = (
+        numbered(
+            t.join(several, "id", "left").withColumn("content", F.when(F.col("several"), F.col("digest")).otherwise("")), alike[:2]
+        ).drop("several")
+        for t in (ours, theirs)
+    )
+    places = ours.select(*alike, F.col("offset").alias("place"))
+    first = theirs.join(places, alike, "left").checkpoint()
+    left = numbered(first.where(F.col("place").isNull()).drop("place", "turn"), ["id"])
+    free = numbered(ours.join(theirs.select(*alike), alike, "left_anti").drop("turn"), ["id"])
+    second = left.join(free.select("id", "turn", F.col("offset").alias("place")), ["id", "turn"], "left")
+    end = original.agg(F.max(F.col("offset") + F.col("size"))).first()[0] or 0
+    return first.where(F.col("place").isNotNull()).unionByName(second).select(
+        F.coalesce("place", F.col("offset") + end).alias("offset"), F.col("offset").alias("found"), "page_id", "size", "digest"
+    )
+
+
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs from the original: offset, page_id, status.
 
-    Both are catalogues; the replica's has each record at the offset where it was
-    found. Record digests are hashed by offset range, ranges by sixteen and so on up
+    Both are catalogues, each with the offsets of its own archive. A lost or resized
+    record shifts all later ones, so the replica's records are first placed where the
+    original has them; the offset given is the original's, or the replica's for records
+    that only it has. Record digests are hashed by offset range, ranges by sixteen and so on up
     to a root. Where the roots agree the replicas are equal. Otherwise only nodes
     below differing ones are compared, and records only in differing ranges. The
     status is ``altered``, ``missing`` or ``unexpected``. Records without an offset
@@ -69,7 +104,8 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         t.where(F.col("offset").isNotNull()).select("offset", "page_id", "size", "digest").distinct().checkpoint()
         for t in (original, replica)
     )
-    end = original.unionByName(replica).agg(F.max("offset")).first()[0] or 0
+    replica = _placed(original, replica).checkpoint()
+    end = original.select("offset").unionByName(replica.select("offset")).agg(F.max("offset")).first()[0] or 0
     height, nodes = 0, end // RANGE_BYTES + 1
     while nodes > 1:
         height, nodes = height + 1, -(-nodes // FANOUT)
@@ -81,8 +117,9 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         suspect = _differing(*below).checkpoint()
     place = F.floor(F.col("offset") / RANGE_BYTES)
     left, right = (t.withColumn("node", place).join(suspect, "node", "left_semi") for t in (original, replica))
-    right = right.select("offset", F.col("page_id").alias("_page_id"), F.col("digest").alias("_digest"))
+    right = right.select("offset", "found", F.col("page_id").alias("_page_id"), F.col("digest").alias("_digest"))
     status = F.when(F.col("_digest").isNull(), "missing").when(F.col("digest").isNull(), "unexpected").otherwise("altered")
     return left.join(right, "offset", "full").where(~F.col("digest").eqNullSafe(F.col("_digest"))).select(
-        "offset", F.coalesce("page_id", "_page_id").alias("page_id"), status.alias("status")
+        F.when(F.col("digest").isNull(), F.col("found")).otherwise(F.col("offset")).alias("offset"),
+        F.coalesce("page_id", "_page_id").alias("page_id"), status.alias("status"),
     )

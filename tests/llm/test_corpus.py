@@ -195,3 +195,18 @@ def test_audit_finds_each_damaged_record(spark):
     replica = original.where("page_id != 7").withColumn("digest", F.when(F.col("page_id") == 150, "bad").otherwise(F.col("digest")))
     assert {(r.page_id, r.status) for r in fixity.audit(original, replica).collect()} == {(7, "missing"), (150, "altered")}
     assert fixity.audit(original, original).count() == 0
+
+
+def test_audit_of_a_replica_with_shifted_records(spark):
+    # Made-up pages: one is lost, one cut short, one new; of two with one id, and of two without, the first is lost.
+    kept = [(i, "u", "x" * 9000) for i in range(10, 200)] + [(5, "u", "second"), (None, "u", "second")]
+    lost = [(7, "u", "lost"), (5, "u", "first"), (None, "u", "first")]
+    schema = "page_id long, url string, html string"
+    original = fixity.catalogue(spark.createDataFrame([*kept, *lost, (8, "u", "whole page")], schema)).checkpoint()
+    replica = fixity.catalogue(spark.createDataFrame([*kept, (8, "u", "whole"), (6, "u", "new")], schema)).checkpoint()
+    got = fixity.audit(original, replica).collect()
+    assert sorted((r.page_id or 0, r.status) for r in got) == [
+        (0, "missing"), (5, "missing"), (6, "unexpected"), (7, "missing"), (8, "altered"),
+    ]
+    offsets = {r.page_id: r.offset for r in original.collect()} | {r.page_id: r.offset for r in replica.where("page_id = 6").collect()}
+    assert all(r.offset == offsets[r.page_id] for r in got if r.page_id in (6, 7, 8))
