@@ -69,14 +69,16 @@ def mix(sizes: DataFrame, weights: DataFrame, budget: int | None = None, max_epo
     that come first in a seeded order, up to the target; the document on the edge
     is taken if that brings the source nearer to it. Reruns give the same mix.
 
+    Other columns of ``sizes`` are carried along, as a key for rows that share a doc_id.
     A NULL source is a source of its own. NULL sizes count as 0, empty documents
     are taken with their source. Repeated rows are separate documents. A source
     without a weight gets none. An empty table gives an empty result.
     """
     spark = sizes.sparkSession
     shared_dir(spark)
+    carried = [c for c in sizes.columns if c not in ("doc_id", "source", "size")]
     rows = sizes.select(
-        "doc_id", "source", F.greatest(F.coalesce(F.col("size"), F.lit(0)), F.lit(0)).cast("long").alias("size"),
+        "doc_id", "source", *carried, F.greatest(F.coalesce(F.col("size"), F.lit(0)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", F.lit(seed)).alias("_ticket"),
     ).checkpoint()
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -84,7 +86,7 @@ def mix(sizes: DataFrame, weights: DataFrame, budget: int | None = None, max_epo
     sources = sources.join(asked, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").checkpoint()
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
-    placed = running_total(rows, ["source", "_ticket", "doc_id", "size"], "size")
+    placed = running_total(rows, ["source", "_ticket", "doc_id", "size", *carried], "size")
     first = placed.groupBy("source").agg(F.min("before").alias("_start"))
     targets = capped_targets(sources, budget, max_epochs).select(
         F.col("source").alias("_source"), "source_size", "target"
@@ -96,5 +98,5 @@ def mix(sizes: DataFrame, weights: DataFrame, budget: int | None = None, max_epo
     extra = middle < F.col("target") - whole * F.col("source_size")
     return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target",
-        (whole + F.when(extra, 1).otherwise(0)).cast("long").alias("copies"),
+        (whole + F.when(extra, 1).otherwise(0)).cast("long").alias("copies"), *carried,
     )

@@ -25,9 +25,9 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def source_mix(documents: DataFrame) -> DataFrame:
-    """How often the corpus mix takes each document, by words, with the weights above."""
-    sizes = documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+def source_mix(documents: DataFrame, *carried: str) -> DataFrame:
+    """How often the corpus mix takes each document, by words, with the weights above; ``carried`` columns stay."""
+    sizes = documents.select("doc_id", "source", *carried, mixing.word_count(F.col("text")).alias("size"))
     weights = mixing.cycled_weights(documents.select("source").distinct(), MIX_WEIGHTS)
     return mixing.mix(sizes, weights, max_epochs=MAX_EPOCHS)
 

@@ -9,13 +9,34 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm import jaccard, merge_replay, queries, repetition
+from cardwise.llm.written import Written
 from cardwise.session import shared_dir
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of its own for each row, as documents may share a doc_id or have none.
+
+    It is the row's place in the files that hold the documents, so it is the same
+    whenever they are read. Documents that come from no file are written to one first.
+    """
+    shared_dir(docs.sparkSession)
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        placed = Written(docs).rows.select("*", *place)
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    starts = placed.groupBy("_file").agg((F.max("_index") + 1).alias("_rows")).select(
+        "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")
+    ).checkpoint()
+    return placed.join(F.broadcast(starts), "_file").select(*docs.columns, (F.col("_start") + F.col("_index")).alias("_row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain, learned from the labelled ones, does not find toxic."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
@@ -28,16 +49,23 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; a repeated row stays once."""
-    groups = jaccard.near_duplicates(docs)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates, one without an id only if none has one.
+
+    Rows with equal texts are near duplicates, whatever their ids; rows without words all stay.
+    """
+    rows = with_rows(docs)
+    groups = jaccard.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = Window.partitionBy("component_id").orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    others = named.withColumn("_turn", F.row_number().over(first)).where(F.col("_turn") > 1).select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix by source weights takes them: once, repeatedly or not at all."""
-    taken = queries.source_mix(docs).where(F.col("copies") > 0).select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = with_rows(docs)
+    taken = queries.source_mix(rows, "_row").where(F.col("copies") > 0).select("_row", "copies")
+    repeated = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
 

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardwise.llm import (
     fixity, jaccard, lengths, merge_replay, mixing, neighbours, packed_ids, preferences, pretokens, repetition, toxicity,
 )
@@ -210,3 +211,16 @@ def test_audit_of_a_replica_with_shifted_records(spark):
     ]
     offsets = {r.page_id: r.offset for r in original.collect()} | {r.page_id: r.offset for r in replica.where("page_id = 6").collect()}
     assert all(r.offset == offsets[r.page_id] for r in got if r.page_id in (6, 7, 8))
+
+
+def test_stages_keep_documents_that_share_an_id_or_have_none(spark, scratch):
+    texts = [prose(900 + i, 40) for i in range(8)]
+    ids = [None, None, None, 4, 4, 4, 5, 6]
+    rows = [(i, t, "a") for i, t in zip(ids, texts, strict=True)]
+    docs = spark.createDataFrame([*rows, (None, texts[7], "a"), (4, texts[3], "a")], DOCUMENTS)
+    docs.repartition(3).write.parquet(f"{scratch}/docs")
+    for given in (docs, spark.read.parquet(f"{scratch}/docs")):
+        kept = corpus_pipeline.drop_near_duplicates(spark, given, scratch).collect()
+        assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame(rows, DOCUMENTS).collect())
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), scratch).collect()
+    assert sorted(r.text for r in mixed) == sorted(texts)  # the only source is taken once as a whole
