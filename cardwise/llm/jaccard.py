@@ -48,7 +48,7 @@ def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
-def prefix(grams: np.ndarray, commonness: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
+def prefix(grams: np.ndarray, commonness: np.ndarray, similar: int) -> np.ndarray:
     """The rarest shingles of a set, rarest first, as many as leave too few others for a link.
 
     All documents order shingles alike. So two sets that are similar enough have a
@@ -116,7 +116,7 @@ def _commonness(counts: DataFrame) -> np.ndarray:
     return np.minimum(255, 8 * np.log2(np.maximum(sums, 1))).astype(np.uint8)
 
 
-def _prefixes(documents: DataFrame, commonness: np.ndarray) -> DataFrame:
+def _prefixes(documents: DataFrame, commonness: np.ndarray, similar: int) -> DataFrame:
     """The entries of the document by shingle matrix that can bring a link about.
 
     With each (shingle, doc_id) comes ``place``, how many shingles of the document are rarer.
@@ -127,7 +127,7 @@ def _prefixes(documents: DataFrame, commonness: np.ndarray) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                sets = [prefix(shingles(t.as_py()), shared.value) for t in part.column("text")]
+                sets = [prefix(shingles(t.as_py()), shared.value, similar) for t in part.column("text")]
                 rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
                 places = np.concatenate([np.arange(len(s), dtype=np.int32) for s in sets])
                 yield pa.RecordBatch.from_arrays(
@@ -197,7 +197,7 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     runs over documents with different sets, on the product of the sparse document
     by shingle matrix with itself, kept small by bounds:
 
-    - Only the rarest fifth of each document's shingles takes part (see ``prefix``).
+    - Only the rarest of each document's shingles take part, a fifth at 80 percent (see ``prefix``).
     - Shingles of one document only, and ones with the same documents as another, go.
     - The first shingle that two documents have in common, from the rarest on, must
       leave enough others in both for a link; they are compared through no other.
@@ -221,7 +221,7 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
         F.min("doc_id").alias("node")
     ).checkpoint()
 
-    entries = Written(_prefixes(documents, commonness))
+    entries = Written(_prefixes(documents, commonness, similar))
     shared = entries.rows.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
     one_of_each = classes.select(F.col("node").alias("doc_id"), "n_shingles")
     lists = entries.rows.join(shared, "shingle").join(one_of_each, "doc_id").groupBy(

@@ -134,12 +134,12 @@ def test_toxicity_chain_on_held_out_rows(spark):
     assert toxicity.score(documents, untaught).where("p_toxic > 0.01").isEmpty()
 
 
-def brute_components(rows):
+def brute_components(rows, similar=80):
     sets = {i: set(jaccard.shingles(t).tolist()) for i, t, _ in rows}
     label = {i: i for i in sets}
     for _ in sets:
         for a, b in combinations(sets, 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= similar * len(sets[a] | sets[b]):
                 label[a] = label[b] = min(label[a], label[b])
     return label
 
@@ -166,6 +166,13 @@ def test_neighbours_equal_brute_force_on_few_vectors(spark):
         assert [r.vec_id for r in got if r.query_id == query] == [i for _, i in far[:5]]
 
 
+def test_similarity_join_equals_brute_force_at_a_lower_threshold(spark):
+    # Two thirds of the shingles of each pair are common to both, and none of the rarest fifth.
+    rows = [(2 * i + j, changed(prose(300 + i, 200), [k + 20 * j for k in (10, 50, 90, 130)]), "a") for i in range(10) for j in (0, 1)]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, DOCUMENTS), similar=60).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_components(rows, 60) == {i: i - i % 2 for i in range(20)}
+
+
 def recall(spark, data, queries, k=10):
     """Share of the true neighbours, by brute force, that are found for each vector number in ``queries``."""
     table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
