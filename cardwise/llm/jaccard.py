@@ -194,8 +194,9 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
 
     Two documents link when 100 * overlap >= ``similar`` * union; a component is
     all that links reach, named by its smallest doc_id. No link is missed. The join
-    runs over documents with different sets, on the product of the sparse document
-    by shingle matrix with itself, kept small by bounds:
+    runs over documents with different sets. Rare shingles that two documents share
+    make them a candidate pair, and the whole sets of each pair are compared. Bounds
+    keep the pairs few:
 
     - Only the rarest of each document's shingles take part, a fifth at 80 percent (see ``prefix``).
     - Shingles of one document only, and ones with the same documents as another, go.
