@@ -32,7 +32,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterable[p
             yield batch.slice(start, rows)
 
 
-class _Store:
+class Store:
     """Results by key. Of those not asked for lately, at most ``size`` stay."""
 
     def __init__(self, size: int):
@@ -59,8 +59,8 @@ class TextEncoder:
 
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], remember: int = 250_000):
         self.encode_pieces = encode_pieces
-        self.pieces = _Store(remember // 4)
-        self.words = _Store(remember)  # by the text after a space, with that space
+        self.pieces = Store(remember // 4)
+        self.words = Store(remember)  # by the text after a space, with that space
 
     def encode(self, texts: list[str]) -> Iterable[bytes]:
         start = 0

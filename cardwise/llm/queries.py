@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import jaccard, lengths, merge_replay, mixing, neighbours, packed_ids, repetition, toxicity
+from cardwise.llm import (
+    alignment, jaccard, lengths, merge_replay, mixing, neighbours, packed_ids, pieces, repetition, toxicity,
+)
 
 #: Weights of the corpus mix, given to the sources in turn.
 MIX_WEIGHTS = (5, 2, 1)
@@ -89,3 +91,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector id."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual their links are in the corpus."""
+    documents = _table(spark, folder, "documents")
+    return alignment.align_corpus(documents, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    encoded = pieces.encode_pieces(
+        _table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"), end_id=2, decoded=True
+    )
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cardwise.llm import (
-    fixity, jaccard, lengths, merge_replay, mixing, neighbours, packed_ids, preferences, pretokens, repetition, toxicity,
+    alignment, fixity, jaccard, lengths, merge_replay, mixing, neighbours, packed_ids, pieces, preferences, pretokens,
+    repetition, spelling, toxicity,
 )
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
@@ -231,3 +236,112 @@ def test_stages_keep_documents_that_share_an_id_or_have_none(spark, scratch):
         assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame(rows, DOCUMENTS).collect())
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), scratch).collect()
     assert sorted(r.text for r in mixed) == sorted(texts)  # the only source is taken once as a whole
+
+
+ODD_LETTERS = " \n\t\r'sabthe();é .,1²日本한\x1c\x85\xa0　🎉▁"
+
+
+def odd_texts(seed: int, number: int) -> list[str]:
+    luck = random.Random(seed)
+    return ["".join(luck.choices(ODD_LETTERS, k=luck.randint(0, 50))) for _ in range(number)]
+
+
+def test_piece_encoder_equals_reference_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder, expected = pieces.read_model(path), SentencePieceProcessor(model_file=path)
+    luck = random.Random(8)
+    known = [p for p in encoder.ids if len(p) > 1]
+    texts = odd_texts(1, 3000) + ["a" * 500, *(" " * k for k in range(40)), *(" " * k + "the" for k in range(40))]
+    texts += ["".join(luck.choices(known, k=5)) for _ in range(10_000)]
+    for text, ids in zip(texts, pieces.CorpusEncoder(encoder, remember=100).encode(texts), strict=True):
+        ids = np.frombuffer(ids, np.int32)
+        assert ids.tolist() == expected.encode(text)
+        assert encoder.decode(ids) == expected.decode(ids.tolist())
+    for _ in range(3000):  # any ids, as a model may write them
+        ids = luck.choices([*range(1, 400), 28705, *range(30_000, 30_100)], k=luck.randint(0, 12))
+        assert encoder.decode(np.array(ids, dtype=int)) == expected.decode(ids)
+
+
+def test_encoded_pieces_of_odd_rows(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    long = prose(1, 400_000)
+    table = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (3, "a b", "z"), (3, "a b", "z"), (4, long, "z")], "doc_id int, text string, ids string")
+    got = pieces.encode_pieces(table, path, end_id=2, decoded=True).collect()
+    assert sorted((r.doc_id, r.ids) for r in got if r.doc_id < 4) == [(1, [2]), (2, [2]), (3, [264, 287, 2]), (3, [264, 287, 2])]
+    assert [r.decoded == long for r in got if r.doc_id == 4] == [True]
+    assert pieces.encode_pieces(table.limit(0), path).count() == 0
+
+
+def brute_alignment(rows: list[tuple], first: str, second: str) -> list[tuple]:
+    """All links of each document by comparing the byte ranges of its tokens, counted over all documents."""
+    a_model, b_model = Tokenizer.from_file(first), SentencePieceProcessor(model_file=second)
+    a_model.encode_special_tokens = True
+    found, held = [], Counter()
+    for doc_id, text in rows:
+        a = a_model.encode(" " + text, add_special_tokens=False) if text else None
+        b = b_model.encode(text or "")
+        b_bytes = [bytes([i - 3]) if b_model.is_byte(i) else b_model.id_to_piece(i).replace("▁", " ").encode() for i in b]
+        if not text or b"".join(b_bytes) != (" " + text).encode():
+            found.append((doc_id, [], [], set(), []))
+            continue
+        a_ends = np.cumsum([len(t) for t in a.tokens]).tolist()  # one letter stands for one byte
+        b_ends = np.cumsum([len(t) for t in b_bytes]).tolist()
+        links = [
+            (x, y) for x, s, e in zip(a.ids, [0, *a_ends], a_ends) for y, t, f in zip(b, [0, *b_ends], b_ends) if s < f and t < e
+        ]
+        held.update(set(links))
+        found.append((doc_id, a.ids, b, set(a_ends) & set(b_ends), links))
+    most = {x: max(n for (z, _), n in held.items() if z == x) for x in {x for x, _ in held}}
+    return sorted(
+        (d, len(a), len(b), len(ends), len(links), sum(held[p] == most[p[0]] for p in links), sum(held[p] for p in links))
+        for d, a, b, ends, links in found
+    )
+
+
+def test_alignment_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "RUN_BYTES", 2000)  # many runs
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    rows = [*enumerate(odd_texts(2, 400)), (1000, None), (1001, "<|endoftext|> a"), (1002, " "), (1003, "a;\r\n\r b\r")]
+    got = alignment.align_corpus(spark.createDataFrame(rows, "doc_id long, text string"), first, second)
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    assert sorted(map(tuple, got.select(names).collect())) == brute_alignment(rows, first, second)
+    assert alignment.align_corpus(got.limit(0).select("doc_id", F.lit("").alias("text")), first, second).count() == 0
+    chunks = alignment.Aligner(first, second).align(["one two"])[0]
+    twice = alignment.align_corpus(spark.createDataFrame([(1, "one two")] * 2, "doc_id long, text string"), first, second)
+    groups = ";".join(c.groups for c in chunks)
+    assert groups == "530|624;734|989"
+    assert [(r.groups_sha256, r.n_best, r.count_sum) for r in twice.collect()] == [(hashlib.sha256(groups.encode()).hexdigest(), 2, 4)] * 2
+
+
+def brute_variants(counts: dict[str, int]) -> dict[str, tuple]:
+    def near(a: str, b: str) -> bool:
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        long, short = (a, b) if len(a) > len(b) else (b, a)
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    found = {}
+    for word, n in counts.items():
+        others = sorted((-m, w) for w, m in counts.items() if near(word, w))
+        form = others[0][1] if others and -others[0][0] >= 5 * n else None
+        found[word] = (n, len(others), form)
+    return found
+
+
+def test_spelling_variants_equal_brute_force(spark):
+    luck = random.Random(3)
+    counts = {"".join(luck.choices("aabé", k=luck.randint(6, 8))): luck.choice([5, 6, 30, 31, 200, 1000]) for _ in range(700)}
+    rows = [(w,) for w, n in counts.items() for _ in range(n)] + [("rareword",)] * 4 + [("short",)] * 9 + [(None,), ("",)]
+    got = {r.word: r for r in spelling.group_variants(spark.createDataFrame(rows, "word string")).collect()}
+    expected = brute_variants(counts)
+    assert {w: (r.n, r.n_near, r.form) for w, r in got.items()} == expected
+    for word, row in got.items():
+        while expected[word][2]:
+            word = expected[word][2]
+        assert row.root == word and row.form_n == (counts[row.form] if row.form else None)
+    assert spelling.group_variants(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_letter_runs(spark):
+    table = spark.createDataFrame([(1, "Ab-ÀÉx 日本 z9"), (2, None)], "doc_id int, text string")
+    assert [r.word for r in spelling.letter_runs(table).collect()] == ["ab", "ÀÉx", "z"]
