@@ -67,11 +67,11 @@ def integer_text(value: Column) -> Column:
     return F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*\z"), F.trim(value).try_cast("long"))
 
 
-def feed_objects(feed: DataFrame) -> DataFrame:
-    """Objects of loaded responses: fetch_id, fetched_at, position and the object (VARIANT)."""
+def feed_objects(feed: DataFrame, *carried: str) -> DataFrame:
+    """Objects of loaded responses: fetch_id, fetched_at, ``carried`` columns, position and the object (VARIANT)."""
     return (
         with_outcome(feed).where(F.col("outcome") == "loaded")
-        .select("fetch_id", "fetched_at", F.posexplode(_elements(F.col("body"))).alias("position", "obj"))
+        .select("fetch_id", "fetched_at", *carried, F.posexplode(_elements(F.col("body"))).alias("position", "obj"))
     )
 
 
@@ -90,22 +90,22 @@ def extra_field_names(objects: DataFrame) -> list[str]:
     return sorted(r.k for r in found.collect())
 
 
-def flatten_feed(feed: DataFrame, pass_through: bool = True) -> DataFrame:
-    """One row per object of a loaded response with the fields under lower-case names.
+def flatten_feed(feed: DataFrame, pass_through: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per object of a loaded response with the fields under lower-case names, after ``carried`` columns.
 
     Unknown fields pass through as text columns when ``pass_through`` is set. Names
     that differ only in case share a column, which takes the first value that is
     not NULL, the known name's before others'. A field called like the column
     ``fetch_id`` goes to ``feed_fetch_id``.
     """
-    objects = feed_objects(feed)
+    objects = feed_objects(feed, *carried)
     names = [*FEED_TEXT_FIELDS, *FEED_INTEGER_FIELDS, *(extra_field_names(objects) if pass_through else [])]
     integers = {name.lower() for name in FEED_INTEGER_FIELDS}
     values: dict[str, list[Column]] = {column: [] for column in FEED_COLUMNS[1:]}
     for name in names:
         column = "feed_fetch_id" if name.lower() == "fetch_id" else name.lower()
         values.setdefault(column, []).append(_field(F.col("obj"), name, column in integers))
-    return objects.select("fetch_id", *[F.coalesce(*fields).alias(column) for column, fields in values.items()])
+    return objects.select(*carried, "fetch_id", *[F.coalesce(*fields).alias(column) for column, fields in values.items()])
 
 
 def quarantined_responses(feed: DataFrame) -> DataFrame:
@@ -115,19 +115,18 @@ def quarantined_responses(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """The winning object per application id: latest fetched_at, then fetch_id, then position."""
-    objects = feed_objects(feed)
+def application_versions(feed: DataFrame) -> DataFrame:
+    """Every object with an application id: the id, its place ``o`` in time and its loan table fields ``r``."""
     order = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("position"))
-    row = F.struct(
-        _field(F.col("obj"), "Application_Status", False).alias("Application_Status"),
-        _field(F.col("obj"), "Credit_History", True).alias("Credit_History"),
-        *[_field(F.col("obj"), n, False).alias(n) for n in
-          ("Dependents", "Education", "Gender", "Income", "Married", "Property_Area", "Self_Employed")],
-    )
-    keyed = objects.select(
+    row = F.struct(*[_field(F.col("obj"), n, n == "Credit_History").alias(n) for n in LOAN_COLUMNS[1:]])
+    return feed_objects(feed).select(
         _field(F.col("obj"), "Application_ID", False).alias("Application_ID"), order.alias("o"), row.alias("r")
     ).where(F.col("Application_ID").isNotNull())
+
+
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """The winning object per application id: latest fetched_at, then fetch_id, then position."""
+    keyed = application_versions(feed)
     # max_by keeps one winner per id and combines map-side, so an id repeated in
     # many responses is reduced before the shuffle.
     return keyed.groupBy("Application_ID").agg(F.max_by("r", "o").alias("r")).select("Application_ID", "r.*")

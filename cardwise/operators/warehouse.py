@@ -51,6 +51,8 @@ BRANCHES = TableSpec("branches", "branch_code", BRANCH_COLUMNS, BRANCH_WIDTHS)
 TRANSACTIONS = TableSpec("transactions", "transaction_id", TRANSACTION_COLUMNS, TRANSACTION_WIDTHS)
 TABLE_SPECS = (CUSTOMERS, BRANCHES, TRANSACTIONS)
 
+# How quarantined records are written as text and read back, with nothing lost.
+RECORD_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 QUARANTINE_COLUMNS = ("table_name", "key_value", "rule", "record", "record_count")
 
 
@@ -89,7 +91,7 @@ def _quarantine_rows(df: DataFrame, spec: TableSpec, rule: Column, row: Column,
         F.lit(spec.name).alias("table_name"),
         F.col(spec.key).cast("long").alias("key_value"),
         rule.alias("rule"),
-        F.to_json(row).alias("record"),
+        F.to_json(row, RECORD_JSON).alias("record"),
         records.cast("long").alias("record_count"),
     )
 

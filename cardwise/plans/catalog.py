@@ -77,15 +77,7 @@ def raw_card_warehouse(spark: SparkSession, source_dir: str) -> CardWarehouse:
     )
 
 
-def _conformed(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {
-        "customers": conform_customers(read_raw(spark, source_dir, "customer_records")),
-        "branches": conform_branches(read_raw(spark, source_dir, "branch_records")),
-        "transactions": conform_transactions(read_raw(spark, source_dir, "credit_records")),
-    }
-
-
-def _staged_warehouse(spark: SparkSession, source_dir: str, target: str) -> CardWarehouse:
+def _staged_warehouse(spark: SparkSession, records: dict[str, DataFrame], target: str) -> CardWarehouse:
     """The warehouse of a load, with each table's key aggregation written once to
     ``target/_versions/<table>`` and read back by every later step.
 
@@ -93,7 +85,11 @@ def _staged_warehouse(spark: SparkSession, source_dir: str, target: str) -> Card
     from the raw files) and keep the one expensive aggregation from running again
     for the tables, the quarantine and the summary.
     """
-    conformed = _conformed(spark, source_dir)
+    conformed = {
+        "customers": conform_customers(records["customer_records"]),
+        "branches": conform_branches(records["branch_records"]),
+        "transactions": conform_transactions(records["credit_records"]),
+    }
 
     def stage(spec):
         path = f"{target}/_versions/{spec.name}"
@@ -193,26 +189,42 @@ def _write_step(wh: CardWarehouse, step: str, target: str, files: int | None = N
         wh.summary.coalesce(1).write.mode("overwrite").parquet(f"{target}/summary")
 
 
+def write_tables(wh: CardWarehouse, target: str, files: int | None = None) -> None:
+    """Write all tables of a warehouse as one version folder."""
+    run_concurrently([lambda step=step: _write_step(wh, step, target, files) for step in LOAD_STEPS])
+
+
 def load_card_warehouse(spark: SparkSession, source_dir: str, root: str, stop_after: str | None = None) -> str:
-    """Load the raw card records under ``source_dir`` into the warehouse at ``root``.
-
-    All tables of a load go to ``root/versions/<input fingerprint>-<rules digest>``; a step whose
-    folder already has Spark's ``_SUCCESS`` marker is not redone, so a stopped
-    load started again resumes, and a step stopped mid-write is overwritten. Only
-    when every table is written does ``root/_CURRENT`` point to the new version
-    (a new pointer entry, renamed into place); until then readers keep the
-    previous complete version. Other tables under ``root`` (the loan table) are
-    never touched. The independent table writes run as concurrent jobs. Returns
-    the version folder.
+    """Load the raw card records under ``source_dir`` into the warehouse at ``root``; returns the version folder.
+
+    The version is named by the input files and the load rules (see ``load_records``).
     """
-    use_utc(spark)
     paths = [table_path(source_dir, n) for n in CARD_SOURCES]
     version = f"{fs.fingerprint(spark, *paths)}-{rules_digest()}"
+    files = files_per_month(spark, fs.total_bytes(spark, table_path(source_dir, "credit_records")))
+    return load_records(spark, lambda: {n: read_raw(spark, source_dir, n) for n in CARD_SOURCES}, root, version, files, stop_after)
+
+
+def load_records(
+    spark: SparkSession, records: Callable[[], dict[str, DataFrame]], root: str, version: str,
+    files: int | None = None, stop_after: str | None = None,
+) -> str:
+    """Load raw card records as version ``version`` of the warehouse at ``root``.
+
+    All tables of a load go to ``root/versions/<version>``; a step whose folder already
+    has Spark's ``_SUCCESS`` marker is not redone, so a stopped load started again
+    resumes, and a step stopped mid-write is overwritten. Only when every table is
+    written does ``root/_CURRENT`` point to the new version (a new pointer entry,
+    renamed into place); until then readers keep the previous complete version.
+    ``records`` is called only if there is something to load, and may refuse by raising.
+    Other tables under ``root`` (the loan table) are never touched. The independent table
+    writes run as concurrent jobs. Returns the version folder.
+    """
+    use_utc(spark)
     target = f"{root}/versions/{version}"
     if fs.read_pointer(spark, f"{root}/_CURRENT") == version:
         return target
-    wh = _staged_warehouse(spark, source_dir, target)
-    files = files_per_month(spark, fs.total_bytes(spark, table_path(source_dir, "credit_records")))
+    wh = _staged_warehouse(spark, records(), target)
     steps = LOAD_STEPS if stop_after is None else LOAD_STEPS[: LOAD_STEPS.index(stop_after) + 1]
     pending = [step for step in steps if not fs.exists(spark, f"{target}/{step}/_SUCCESS")]
     run_concurrently([lambda step=step: _write_step(wh, step, target, files) for step in pending])
