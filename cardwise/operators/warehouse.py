@@ -152,30 +152,17 @@ def with_month_partition(transactions: DataFrame) -> DataFrame:
     )
 
 
-def load_rules(
-    customers: DataFrame, branches: DataFrame, transactions: DataFrame,
-    versions: dict[str, DataFrame] | None = None,
-) -> CardWarehouse:
-    """Apply the load rules to conformed customers, branches and transactions.
-
-    The loaded tables keep a ``records`` column (input records behind each row),
-    which the writer drops. ``versions`` maps table names to precomputed
-    ``key_versions`` results.
-    """
-    versions = versions or {}
-    cust_ok, cust_q, _ = check_table(customers, CUSTOMERS, versions.get("customers"))
-    br_ok, br_q, _ = check_table(branches, BRANCHES, versions.get("branches"))
-    tx_ok, tx_q, _ = check_table(transactions, TRANSACTIONS, versions.get("transactions"))
-
-    cust_keys = cust_ok.select(F.col("ssn").alias("cust_ssn"))
-    branch_keys = br_ok.select("branch_code")
+def check_references(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked transactions into those whose customer and branch are loaded, and quarantine rows of the others."""
+    cust_keys = customers.select(F.col("ssn").alias("cust_ssn"))
+    branch_keys = branches.select("branch_code")
     known_customer = F.col("cust_ssn").isNull() | F.col("_c_hit").isNotNull()
     known_branch = F.col("branch_code").isNull() | F.col("_b_hit").isNotNull()
     tagged = (
-        tx_ok.join(cust_keys.withColumn("_c_hit", F.lit(True)), "cust_ssn", "left")
+        transactions.join(cust_keys.withColumn("_c_hit", F.lit(True)), "cust_ssn", "left")
         .join(branch_keys.withColumn("_b_hit", F.lit(True)), "branch_code", "left")
     )
-    tx_loaded = tagged.where(known_customer & known_branch).select(*TRANSACTION_COLUMNS, "records")
+    loaded = tagged.where(known_customer & known_branch).select(*TRANSACTION_COLUMNS, "records")
     orphans = tagged.where(~(known_customer & known_branch))
     row_all = F.struct(*[F.col(c) for c in TRANSACTIONS.columns])
     orphan_rule = F.explode(F.array_compact(F.array(
@@ -186,6 +173,25 @@ def load_rules(
         orphans.select("*", orphan_rule.alias("_rule")), TRANSACTIONS, F.col("_rule"), row_all,
         F.col("records"),
     )
+    return loaded, orphan_q
+
+
+def load_rules(
+    customers: DataFrame, branches: DataFrame, transactions: DataFrame,
+    versions: dict[str, DataFrame] | None = None,
+) -> CardWarehouse:
+    """Apply the load rules to conformed customers, branches and transactions.
+
+    The loaded tables keep a ``records`` column (input records behind each row),
+    which the writer drops. ``versions`` maps table names to precomputed
+    ``key_versions`` results.
+    """
+    versions = versions or {}
+    cust_ok, cust_q, _ = check_table(customers, CUSTOMERS, versions.get("customers"))
+    br_ok, br_q, _ = check_table(branches, BRANCHES, versions.get("branches"))
+    tx_ok, tx_q, _ = check_table(transactions, TRANSACTIONS, versions.get("transactions"))
+
+    tx_loaded, orphan_q = check_references(tx_ok, cust_ok, br_ok)
     quarantine = cust_q.unionByName(br_q).unionByName(tx_q).unionByName(orphan_q)
     summary = (
         _summary(CUSTOMERS, customers, cust_ok, None)

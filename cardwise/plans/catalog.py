@@ -11,7 +11,6 @@ of ``timeid`` so month lookups prune partitions.
 from __future__ import annotations
 
 import hashlib
-import inspect
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -157,16 +156,13 @@ def run_concurrently(tasks: list) -> list:
         return [f.result() for f in futures]
 
 
+#: Number of the load rules: part of the name of all that is written by them. Raise it when a rule changes.
+RULES = 3
+
+
 def rules_digest() -> str:
-    """A digest of the conform and load-rule code, so changed rules make a new version."""
-    from cardwise.functions import dates, money, text
-    from cardwise.operators import conform, edits, loan_feed, warehouse
-    from cardwise.streaming import changelog, edits as edit_stream, loan_feed as feed_stream, totals, transactions
-
-    modules = (conform, warehouse, dates, money, text, edits, loan_feed, changelog, edit_stream, feed_stream,
-               totals, transactions)
-    source = "".join(inspect.getsource(m) for m in modules)
-    return hashlib.sha256(source.encode("utf-8")).hexdigest()[:12]
+    """Names the load rules in version folders, so that changed rules make a new version."""
+    return f"rules{RULES}"
 
 
 class LoadStopped(RuntimeError):

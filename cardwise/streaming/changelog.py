@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwise.sources import fs
 
@@ -26,25 +27,37 @@ def write_batch(df: DataFrame, out_dir: str, sink: str, batch_id: int) -> None:
     )
 
 
-def run_to_end(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    output_mode: str = "update",
-) -> None:
-    """Run a streaming query over everything available now, then stop.
+#: Keeps the state of streaming aggregations on the executors' disks, with changes saved to the checkpoint.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    Progress is checkpointed, so a stopped run started again with the same
-    checkpoint resumes after the last committed micro-batch.
+
+def start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "update",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a streaming query whose progress and state are checkpointed.
+
+    With ``every``, say "1 minute", it goes on for as long as the session lasts and takes
+    what has arrived by then. Without, it takes all that is there now and ends. Started
+    again on its checkpoint, it goes on after the last committed micro-batch.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def start_append(stream: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that appends its rows to Parquet files, each once, with triggers as in ``start``."""
+    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def finish(queries: list[StreamingQuery], every: str | None) -> list[StreamingQuery]:
+    """Wait for queries that end by themselves; ones that go on are left running for the caller to stop."""
+    if not every:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def read_log(spark: SparkSession, out_dir: str, sink: str, schema) -> DataFrame:

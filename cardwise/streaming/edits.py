@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwise.operators.edits import apply_edits, latest_accepted, normalize_edits
-from cardwise.streaming.changelog import latest, read_log, run_to_end, write_batch
+from cardwise.streaming.changelog import finish, latest, read_log, start, start_append, write_batch
 
 
 def normalize_stream(edit_stream: DataFrame, customers: DataFrame) -> DataFrame:
@@ -23,20 +24,21 @@ def normalize_stream(edit_stream: DataFrame, customers: DataFrame) -> DataFrame:
     return normalize_edits(edit_stream, known.withColumnRenamed("_known_ssn", "ssn"), dedupe=False)
 
 
-def run_edit_stream(edit_stream: DataFrame, customers: DataFrame, out_dir: str, checkpoint: str) -> None:
+def run_edit_stream(
+    edit_stream: DataFrame, customers: DataFrame, out_dir: str, checkpoint: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Apply a stream of edits, and keep the rejected ones, each once, in ``rejected``; see ``changelog.start`` for ``every``."""
     normalized = normalize_stream(edit_stream, customers)
-    rejected = normalized.where(~F.col("accepted"))
-    (
-        rejected.writeStream.format("parquet").option("path", f"{out_dir}/rejected")
-        .option("checkpointLocation", f"{checkpoint}/rejected").trigger(availableNow=True).start()
-        .awaitTermination()
-    )
-    per_customer = latest_accepted(normalized)
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         write_batch(updated, out_dir, "latest", batch_id)
 
-    run_to_end(per_customer, handle, f"{checkpoint}/latest")
+    # Copies of an edit are equal, so a state of its number tells whether it came before.
+    rejected = normalized.where(~F.col("accepted")).dropDuplicates(["edit_seq"])
+    return finish([
+        start_append(rejected, f"{out_dir}/rejected", f"{checkpoint}/rejected", every),
+        start(latest_accepted(normalized), handle, f"{checkpoint}/latest", every=every),
+    ], every)
 
 
 def edited_customers(spark: SparkSession, customers: DataFrame, out_dir: str, schema) -> DataFrame:

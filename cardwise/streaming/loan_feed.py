@@ -11,23 +11,22 @@ current winners.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwise.operators.loan_feed import latest_versions, quarantined_responses
 from cardwise.operators.loans import LOAN_COLUMNS
-from cardwise.streaming.changelog import latest, read_log, run_to_end, write_batch
+from cardwise.streaming.changelog import finish, latest, read_log, start, start_append, write_batch
 
 
-def run_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    (
-        quarantined_responses(feed_stream).writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine").option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True).start().awaitTermination()
-    )
-
+def run_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint: str, every: str | None = None) -> list[StreamingQuery]:
+    """Merge a stream of responses into the winners per application; see ``changelog.start`` for ``every``."""
     def handle(updated: DataFrame, batch_id: int) -> None:
         write_batch(updated, out_dir, "winners", batch_id)
 
-    run_to_end(latest_versions(feed_stream), handle, f"{checkpoint}/winners")
+    return finish([
+        start_append(quarantined_responses(feed_stream), f"{out_dir}/quarantine", f"{checkpoint}/quarantine", every),
+        start(latest_versions(feed_stream), handle, f"{checkpoint}/winners", every=every),
+    ], every)
 
 
 def merged_loans(spark: SparkSession, loans: DataFrame, out_dir: str, schema) -> DataFrame:
