@@ -7,6 +7,7 @@ reuses) the card warehouse for those inputs and returns the report DataFrame.
 from __future__ import annotations
 
 import hashlib
+import hmac
 import inspect
 from collections.abc import Callable
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import (
-    analytics, billing, conform, contacts, edits, loan_feed, loans, lookups, models, quality, sketches,
-    spending,
+    analytics, billing, conform, contacts, edits, loan_feed, loan_history, loans, lookups, models, pseudonyms, quality,
+    sketches, spending, trends,
 )
 from cardwise.plans.catalog import CARD_SOURCES, card_warehouse, publish_tables, rules_digest, warehouse_root
 from cardwise.session import shared_dir, use_utc
@@ -170,8 +171,13 @@ def statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_statements(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = card_warehouse(spark, source_dir)
-    return billing.monthly_statements(wh.transactions, wh.customers, wh.branches)
+    """The billing run: statements of all cards and months, written once for each load of the warehouse."""
+    def tables() -> dict[str, DataFrame]:
+        wh = card_warehouse(spark, source_dir)
+        return {"statements": billing.monthly_statements(wh.transactions, wh.customers, wh.branches)}
+
+    target = _published(spark, source_dir, "statements", [*CARD_SOURCES], tables)
+    return spark.read.parquet(f"{target}/statements")
 
 
 def format_statements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,6 +307,17 @@ def upsert_loan_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/applications")
 
 
+def loan_application_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each application, written; ids whose loan table rows differ go to ``contradictory`` beside it."""
+    use_utc(spark)
+    feed = read_raw(spark, source_dir, "loan_feed")
+    target = _published(spark, source_dir, "loan-history", ["loan_applications", "loan_feed"], lambda: {
+        "history": loan_history.application_history(_loans(spark, source_dir), feed),
+        "contradictory": loan_history.contradictory_ids(_loans(spark, source_dir)),
+    })
+    return spark.read.parquet(f"{target}/history")
+
+
 def trained_loan_model(spark: SparkSession, source_dir: str):
     """The approval model for these loan applications: trained once, saved under the
     shared folder (keyed by the input files and the rules), and loaded afterwards."""
@@ -433,3 +450,28 @@ def quarantine_summary_by_rule(spark: SparkSession, source_dir: str) -> DataFram
     return q.groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("record_count").cast("long").alias("records")
     )
+
+
+def pseudonymized_transactions(spark: SparkSession, source_dir: str, secret: bytes) -> DataFrame:
+    """The transactions copy for analysts, written with the matching ``customers`` beside it.
+
+    The same secret gives the same tokens on every run; another one gives a version of its own.
+    """
+    wh = card_warehouse(spark, source_dir)
+    inputs = fs.fingerprint(spark, *[table_path(source_dir, n) for n in CARD_SOURCES])
+    version = hmac.new(secret, f"{inputs}-{rules_digest()}".encode(), hashlib.sha256).hexdigest()[:32]
+    transactions, customers = pseudonyms.pseudonymize(wh.transactions, wh.customers, secret)
+    target = publish_tables(
+        spark, f"{warehouse_root(spark, source_dir)}/pseudonymized", version,
+        lambda: {"customers": customers, "transactions": transactions},
+    )
+    return spark.read.parquet(f"{target}/transactions")
+
+
+def branch_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = card_warehouse(spark, source_dir)
+    return trends.branch_spend_forecast(wh.transactions, wh.branches)
+
+
+def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.retention_by_cohort(card_warehouse(spark, source_dir).transactions)
