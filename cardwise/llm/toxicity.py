@@ -57,6 +57,7 @@ def _labelled(documents: DataFrame, labels: DataFrame, categories: list[str], sa
     words = F.udf(lambda t: sorted(distinct_words(t)), "array<string>", useArrow=True)
     return (
         documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", *categories).agg(F.min("text").alias("text"))  # so that repeated ids keep the bound
         .select(words("text").alias("words"), *[F.col(c).cast("double").alias(c) for c in categories],
                 F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
     )

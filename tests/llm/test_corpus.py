@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -345,3 +346,48 @@ def test_spelling_variants_equal_brute_force(spark):
 def test_letter_runs(spark):
     table = spark.createDataFrame([(1, "Ab-ÀÉx 日本 z9"), (2, None)], "doc_id int, text string")
     assert [r.word for r in spelling.letter_runs(table).collect()] == ["ab", "ÀÉx", "z"]
+
+
+def test_stages_keep_the_columns_of_documents(spark, scratch):
+    names = ["kept", "repetition", "toxic", "p_toxic", "row", "file", "index", "start", "copies", "copy", "_row", "turn", "document"]
+    texts = [prose(700 + i, 40) for i in range(6)]
+    rows = [(i, t, "a", *[f"own {n}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, " + ", ".join(f"`{n}` string" for n in names))
+    spark.createDataFrame([(i, 1, 0) for i in range(6)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs.write.parquet(f"{scratch}/docs")
+    for given in (docs, spark.read.parquet(f"{scratch}/docs")):
+        for _, stage in corpus_pipeline.STAGES[:4]:
+            kept = stage(spark, given, scratch)
+            assert kept.columns == docs.columns
+            assert sorted(map(tuple, kept.collect())) == rows
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_rows_made_from_one_file_row_are_documents_of_their_own(spark, scratch):
+    texts = [prose(800 + i, 40) for i in range(4)]
+    spark.createDataFrame([(1, texts, "a")], "doc_id long, texts array<string>, source string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs").select("doc_id", F.explode("texts").alias("text"), "source")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        assert sorted(r.text for r in stage(spark, docs, scratch).collect()) == sorted(texts)
+
+
+def test_packed_ids_equal_reference_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [*enumerate(odd_texts(5, 200)), (900, None), (901, "<|endoftext|>"), (902, prose(3, 3000))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    tokenizer, start, expected = Tokenizer.from_file(path), 0, []
+    tokenizer.encode_special_tokens = True
+    for doc_id, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    got = packed_ids.read_packed(spark, packed_ids.write_packed(table, path, end_id=2))
+    assert sorted(map(tuple, got.select("doc_id", "start", "n_tokens", "ids_crc32").collect())) == expected
+    assert packed_ids.read_packed(spark, packed_ids.write_packed(table.limit(0), path, end_id=2)).count() == 0
+
+
+def test_repeated_ids_keep_the_bound_of_the_labelled_sample(spark):
+    documents = spark.createDataFrame([(1, f"text {i}", "a") for i in range(50)], DOCUMENTS)
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1)], "doc_id long, toxic int")
+    assert toxicity._labelled(documents, labels, ["toxic"], 2).count() <= 2
