@@ -15,7 +15,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import merge
 from itertools import groupby
 from typing import NamedTuple
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from cardwise.llm.merge_replay import ship
 from cardwise.llm.pieces import read_model
 from cardwise.llm.pretokens import Store
+from cardwise.llm.resident import resident
 from cardwise.llm.slices import by_size
 from cardwise.llm.written import Written
 
@@ -116,7 +116,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
 def _aligner(first: str, second: str) -> Aligner:
     """One for each worker process."""
     return Aligner(SparkFiles.get(first), SparkFiles.get(second))
@@ -148,7 +147,7 @@ def _runs(documents: DataFrame, first: str, second: str, parts: int) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
         for batch in by_size(batches, most=RUN_BYTES):
-            rows = _aligner(first, second).align(batch.column("text").to_pylist())
+            rows = resident(_aligner, first, second).align(batch.column("text").to_pylist())
             digests = [hashlib.sha256(";".join([c.groups for c in r]).encode()).hexdigest() if r else "" for r in rows]
             sums = [[sum([c[k] for c in r]) for r in rows] for k in range(3)]
             links = [np.frombuffer(b"".join([c.pairs for c in r]), np.uint32) for r in rows]

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwise.llm.resident import let_go
 from cardwise.llm.written import Written
 from cardwise.operators.components import connected_components
 from cardwise.session import shared_dir
@@ -64,6 +65,7 @@ def _summaries(documents: DataFrame) -> DataFrame:
     """Per document its set's size and digest, and per task its shingle counters in parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         counts, ids = np.zeros(COUNTERS, np.int32), None
         for batch in batches:
             ids = batch.column("doc_id")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from cardwise.llm.pretokens import TextEncoder, in_slices
+from cardwise.llm.resident import resident
 from cardwise.llm.slices import by_size
 
 #: Token ids stay below 2 to this power, so a pair of them fits one integer.
@@ -123,7 +123,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=2)
 def _encoder(name: str) -> tuple[MergeReplay, TextEncoder]:
     """One for each worker process; it keeps the pieces that it has encoded."""
     replay = MergeReplay(read_ranks(SparkFiles.get(name)))
@@ -148,7 +147,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, decoded: bool = Fals
     name = ship(documents, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, encoder = _encoder(name)
+        replay, encoder = resident(_encoder, name)
         for batch in by_size(batches):
             ids = list(encoder.encode([t or "" for t in batch.column("text").to_pylist()]))
             columns = {
@@ -170,7 +169,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     name = ship(encoded, ranks_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = _encoder(name)[0]
+        replay = resident(_encoder, name)[0]
         for batch in in_slices(batches):
             texts = [None if i is None else replay.decode(i) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,6 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cardwise.llm.merge_replay import ship
 from cardwise.llm.pretokens import TextEncoder, in_slices
+from cardwise.llm.resident import resident
 from cardwise.llm.slices import by_size
 from cardwise.session import shared_dir
 
@@ -114,7 +114,6 @@ def unpack(data: bytes, size: int) -> np.ndarray:
     return ids[:size]
 
 
-@lru_cache(maxsize=1)
 def _encoder(name: str) -> TextEncoder:
     """One for each worker process; it keeps the pieces that it has encoded."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a worker for each core
@@ -146,7 +145,7 @@ def write_packed(documents: DataFrame, tokenizer_path: str, end_id: int) -> str:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in by_size(batches):
-            ids = [i + end for i in _encoder(name).encode([t or "" for t in batch.column("text").to_pylist()])]
+            ids = [i + end for i in resident(_encoder, name).encode([t or "" for t in batch.column("text").to_pylist()])]
             lengths = [len(i) // 4 for i in ids]
             words = pack(np.frombuffer(b"".join(ids), "<u4"))
             docs = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), batch.column("doc_id"))

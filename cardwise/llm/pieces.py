@@ -13,7 +13,6 @@ import codecs
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from cardwise.llm.merge_replay import ship
 from cardwise.llm.pretokens import Store
+from cardwise.llm.resident import resident
 from cardwise.llm.slices import by_size
 
 #: What stands for a space in pieces.
@@ -237,7 +237,6 @@ class CorpusEncoder:
         return [b"".join(map(known.__getitem__, row)) for row in rows]
 
 
-@lru_cache(maxsize=1)
 def _encoder(name: str) -> CorpusEncoder:
     """One for each worker process."""
     return CorpusEncoder(read_model(SparkFiles.get(name)))
@@ -257,7 +256,7 @@ def encode_pieces(documents: DataFrame, model_path: str, end_id: int | None = No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
-            corpus = _encoder(name)
+            corpus = resident(_encoder, name)
             rows = [ids + end for ids in corpus.encode([t or "" for t in batch.column("text").to_pylist()])]
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)])
             ids = np.frombuffer(b"".join(rows), np.int32)

@@ -57,7 +57,7 @@ class TextEncoder:
     ``remember`` results each of pieces and of words are kept for later texts.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], remember: int = 250_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], remember: int = 120_000):
         self.encode_pieces = encode_pieces
         self.pieces = Store(remember // 4)
         self.words = Store(remember)  # by the text after a space, with that space
