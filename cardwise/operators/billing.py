@@ -99,3 +99,27 @@ def statement_due_dates(statements: DataFrame) -> DataFrame:
     return statements.select(
         "cust_cc_no", "year", "month", F.date_format(F.date_add(first_day, 35), "yyyy/MM/dd").alias("due_date")
     )
+
+
+def statement_corrections(
+    issued: DataFrame, gained: DataFrame, transactions: DataFrame, customers: DataFrame, branches: DataFrame
+) -> DataFrame:
+    """Full new statements for every card and month that has more lines than its issued statement.
+
+    ``gained`` are transactions that the tables have gained since: only their cards and
+    months are billed again. Beside the statement's columns stand previous_count and
+    previous_due, 0 if there was none. Issued statements that got their correction need
+    no other.
+    """
+    key = ["cust_cc_no", "year", "month"]
+    billed = gained.where("cust_cc_no is not null and timeid is not null").select(
+        "cust_cc_no", year_of(F.col("timeid")).alias("year"), month_of(F.col("timeid")).alias("month")
+    ).distinct()
+    again = transactions.withColumns({"year": year_of(F.col("timeid")), "month": month_of(F.col("timeid"))}).join(
+        billed, key, "left_semi"
+    ).drop("year", "month")
+    before = issued.select(*key, F.col("transaction_count").alias("previous_count"), F.col("payment_due").alias("previous_due"))
+    zero = {"previous_count": 0, "previous_due": 0.0}
+    return monthly_statements(again, customers, branches).join(before, key, "left").fillna(zero).where(
+        "transaction_count > previous_count"
+    )

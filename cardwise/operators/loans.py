@@ -140,3 +140,39 @@ def approval_rate_by_attribute(loans: DataFrame, attributes=APPROVAL_ATTRIBUTES)
         F.count_if(F.col("Application_Status") == "Y").cast("long").alias("approved"),
     )
     return agg.withColumn("approval_rate_pct", pct(F.col("approved"), F.col("applications"), 2))
+
+
+def like_for_like_gaps(loans: DataFrame) -> DataFrame:
+    """How far each value of each attribute moves approval, overall and among applicants alike in all else.
+
+    ``raw_gap`` is the value's approval rate less that of applications with another value,
+    in percent. ``like_for_like_gap`` takes this gap within every group that agrees in the
+    other attributes (NULL equals NULL) and averages the gaps by how much a group tells.
+    """
+    attributes = LOAN_COLUMNS[2:]
+    alike = loans.groupBy(*attributes).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("Application_Status") == "Y").alias("yes"))
+    cells = alike.select("n", "yes", F.explode(F.array(*[
+        F.struct(
+            F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"),
+            F.struct(*[(F.lit(None) if c == a else F.col(c)).cast("string").alias(c) for c in attributes]).alias("others"),
+        ) for a in attributes
+    ])).alias("c")).where("c.value is not null").groupBy("c.attribute", "c.others", "c.value").agg(
+        F.sum("n").alias("n"), F.sum("yes").alias("yes")
+    )
+
+    def with_rivals(rows: DataFrame, *group: str) -> DataFrame:
+        """Add the number ``m`` of rivals in the group and the gap to their rate, NULL without any."""
+        all_of = Window.partitionBy(*group)
+        m, theirs = F.sum("n").over(all_of) - F.col("n"), F.sum("yes").over(all_of) - F.col("yes")
+        gap = 100 * F.col("yes") / F.col("n") - 100 * F.col("theirs") / F.nullif(F.col("m"), F.lit(0))
+        return rows.withColumns({"m": m, "theirs": theirs}).withColumn("gap", gap)
+
+    weight = F.when(F.col("m") > 0, F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
+    values = with_rivals(cells, "attribute", "others").groupBy("attribute", "value").agg(
+        F.sum("n").alias("n"), F.sum("yes").alias("yes"), F.sum(F.when(F.col("m") > 0, F.col("n")).otherwise(0)).alias("matched"),
+        (F.sum(weight * F.col("gap")) / F.sum(weight)).alias("like_for_like_gap"),
+    )
+    return with_rivals(values, "attribute").select(
+        "attribute", "value", F.col("n").alias("applications"), "matched", F.round("gap", 6).alias("raw_gap"),
+        F.round("like_for_like_gap", 6).alias("like_for_like_gap"),
+    )

@@ -14,6 +14,7 @@ land whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -152,8 +153,13 @@ def with_month_partition(transactions: DataFrame) -> DataFrame:
     )
 
 
-def check_references(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split checked transactions into those whose customer and branch are loaded, and quarantine rows of the others."""
+def check_references(
+    transactions: DataFrame, customers: DataFrame, branches: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda t: t
+) -> tuple[DataFrame, DataFrame]:
+    """Split checked transactions into those whose customer and branch are loaded, and quarantine rows of the others.
+
+    ``keep`` may write the joined table down and read it back, so that both parts come from one join.
+    """
     cust_keys = customers.select(F.col("ssn").alias("cust_ssn"))
     branch_keys = branches.select("branch_code")
     known_customer = F.col("cust_ssn").isNull() | F.col("_c_hit").isNotNull()
@@ -162,6 +168,7 @@ def check_references(transactions: DataFrame, customers: DataFrame, branches: Da
         transactions.join(cust_keys.withColumn("_c_hit", F.lit(True)), "cust_ssn", "left")
         .join(branch_keys.withColumn("_b_hit", F.lit(True)), "branch_code", "left")
     )
+    tagged = keep(tagged)
     loaded = tagged.where(known_customer & known_branch).select(*TRANSACTION_COLUMNS, "records")
     orphans = tagged.where(~(known_customer & known_branch))
     row_all = F.struct(*[F.col(c) for c in TRANSACTIONS.columns])
@@ -178,20 +185,20 @@ def check_references(transactions: DataFrame, customers: DataFrame, branches: Da
 
 def load_rules(
     customers: DataFrame, branches: DataFrame, transactions: DataFrame,
-    versions: dict[str, DataFrame] | None = None,
+    versions: dict[str, DataFrame] | None = None, keep: Callable[[DataFrame], DataFrame] = lambda t: t,
 ) -> CardWarehouse:
     """Apply the load rules to conformed customers, branches and transactions.
 
     The loaded tables keep a ``records`` column (input records behind each row),
     which the writer drops. ``versions`` maps table names to precomputed
-    ``key_versions`` results.
+    ``key_versions`` results; for ``keep`` see ``check_references``.
     """
     versions = versions or {}
     cust_ok, cust_q, _ = check_table(customers, CUSTOMERS, versions.get("customers"))
     br_ok, br_q, _ = check_table(branches, BRANCHES, versions.get("branches"))
     tx_ok, tx_q, _ = check_table(transactions, TRANSACTIONS, versions.get("transactions"))
 
-    tx_loaded, orphan_q = check_references(tx_ok, cust_ok, br_ok)
+    tx_loaded, orphan_q = check_references(tx_ok, cust_ok, br_ok, keep)
     quarantine = cust_q.unionByName(br_q).unionByName(tx_q).unionByName(orphan_q)
     summary = (
         _summary(CUSTOMERS, customers, cust_ok, None)

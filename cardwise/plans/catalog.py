@@ -82,7 +82,8 @@ def _staged_warehouse(spark: SparkSession, records: dict[str, DataFrame], target
 
     The staged tables cut the lineage (a lost executor recomputes from them, not
     from the raw files) and keep the one expensive aggregation from running again
-    for the tables, the quarantine and the summary.
+    for the tables, the quarantine and the summary. So does ``target/_referenced`` for
+    the joins of transactions with customers and branches.
     """
     conformed = {
         "customers": conform_customers(records["customer_records"]),
@@ -98,7 +99,14 @@ def _staged_warehouse(spark: SparkSession, records: dict[str, DataFrame], target
 
     paths = run_concurrently([lambda spec=spec: stage(spec) for spec in TABLE_SPECS])
     versions = {spec.name: spark.read.parquet(path) for spec, path in zip(TABLE_SPECS, paths)}
-    return load_rules(conformed["customers"], conformed["branches"], conformed["transactions"], versions)
+
+    def keep(referenced: DataFrame) -> DataFrame:
+        path = f"{target}/_referenced"
+        if not fs.exists(spark, f"{path}/_SUCCESS"):
+            referenced.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return load_rules(conformed["customers"], conformed["branches"], conformed["transactions"], versions, keep)
 
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024

@@ -275,6 +275,10 @@ def approval_rate_by_attribute(spark: SparkSession, source_dir: str) -> DataFram
     return loans.approval_rate_by_attribute(_loans(spark, source_dir))
 
 
+def like_for_like_approval_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loans.like_for_like_gaps(_loans(spark, source_dir))
+
+
 def loan_payload_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_feed.classify_responses(read_raw(spark, source_dir, "loan_feed"))
 

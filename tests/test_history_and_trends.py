@@ -9,11 +9,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardwise.operators import billing
 from cardwise.operators.loan_history import application_history, contradictory_ids
+from cardwise.operators.loans import like_for_like_gaps
 from cardwise.operators.pseudonyms import pseudonymize
 from cardwise.operators.trends import branch_spend_forecast, retention_by_cohort
-from cardwise.plans import reports
-from cardwise.plans.catalog import card_warehouse
+from cardwise.plans import loads, reports
+from cardwise.plans.catalog import card_warehouse, read_tables
 from tests.conftest import data_dir
 from tests.rows import raw
 
@@ -127,3 +129,37 @@ def test_statements_are_written_once(spark):
     first = reports.monthly_statements(spark, data_dir("sf0.001"))
     assert all(os.path.getsize(f.removeprefix("file://")) for f in first.inputFiles())
     assert sorted(reports.monthly_statements(spark, data_dir("sf0.001")).inputFiles()) == sorted(first.inputFiles())
+
+
+def test_gaps_compare_applicants_who_are_alike(spark):
+    # Made-up applications: (self-employed, income, status).
+    rows = [("Yes", "low", "Y"), ("Yes", "low", "N"), ("No", "low", "N"), ("No", "high", "Y"), ("No", "high", "Y"), (None, "low", "Y")]
+    table = raw(spark, "loan_applications", [
+        {"Application_ID": str(n), "Self_Employed": s, "Income": i, "Application_Status": y} for n, (s, i, y) in enumerate(rows)
+    ])
+    got = {(r.attribute, r.value): tuple(r)[2:] for r in like_for_like_gaps(table).collect()}
+    assert got == {
+        ("Self_Employed", "Yes"): (2, 2, pytest.approx(50 - 200 / 3, abs=1e-6), 50.0),
+        ("Self_Employed", "No"): (3, 1, pytest.approx(200 / 3 - 50, abs=1e-6), -50.0),
+        ("Income", "low"): (4, 1, -50.0, -100.0), ("Income", "high"): (2, 2, 50.0, 100.0),
+    }
+
+
+def test_corrected_statements_equal_a_full_billing_run(spark):
+    source = data_dir("odd")
+    changed = loads.correct_statements(spark, source)
+    wh = read_tables(spark, loads.repaired_warehouse(spark, source))
+    key = ["cust_cc_no", "year", "month"]
+    full, issued = billing.monthly_statements(wh.transactions, wh.customers, wh.branches), reports.monthly_statements(spark, source)
+    corrected = spark.read.parquet(*{f.rpartition("/")[0] for f in changed.inputFiles()}).select(*issued.columns)
+    together = issued.join(corrected, key, "left_anti").select(*issued.columns).unionByName(corrected)
+    assert changed.count() > 0 and changed.where("transaction_count <= previous_count").isEmpty()
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, full.select(*issued.columns).collect()))
+    again = billing.statement_corrections(together, wh.transactions, wh.transactions, wh.customers, wh.branches)
+    assert again.isEmpty()
+
+
+def test_billing_joins_without_products_or_python(spark):
+    wh = card_warehouse(spark, data_dir("sf0.001"))
+    plan = billing.monthly_statements(wh.transactions, wh.customers, wh.branches)._jdf.queryExecution().executedPlan().toString()
+    assert not any(op in plan for op in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))

@@ -44,7 +44,7 @@ def test_top_customers_aggregates_before_the_join_and_prunes_columns(spark):
 
 
 def test_batch_lookup_reads_only_requested_months(spark):
-    from cardwise.operators.lookups import transactions_by_zip_month
+    from cardwise.operators.lookups import statement_lines_for_requests, transactions_by_period, transactions_by_zip_month
     from tests.rows import raw
 
     wh = card_warehouse(spark, data_dir("sf0.001"))
@@ -52,9 +52,14 @@ def test_batch_lookup_reads_only_requested_months(spark):
     reqs = raw(spark, "lookup_requests", [dict(request_id=1, zip="12345", card="4900000000000001",
                                                phone="2345678901", month="3", year="2018",
                                                start_date="1/1/2018", end_date="1/2/2018")])
-    plan = _plan(transactions_by_zip_month(reqs, wh.transactions, wh.customers))
-    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
-    assert any("concat(txn_year" in f and "201803" in f for f in filters), filters
+    reqs = reqs.replace("1/1/2018", "3/1/2018").replace("1/2/2018", "3/2/2018")
+    for plan in (
+        _plan(transactions_by_zip_month(reqs, wh.transactions, wh.customers)),
+        _plan(transactions_by_period(reqs, wh.transactions, wh.customers)),
+        _plan(statement_lines_for_requests(reqs, wh.transactions, wh.customers, wh.branches)),
+    ):
+        filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+        assert any("concat(txn_year" in f and "201803" in f and "201802" not in f for f in filters), filters
 
 
 def test_top_three_per_state_limits_before_the_shuffle(spark):
