@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import (
-    analytics, billing, conform, contacts, edits, loan_feed, loan_history, loans, lookups, models, pseudonyms, quality,
+    analytics, billing, churn, conform, contacts, edits, loan_feed, loan_history, loans, lookups, models, pseudonyms, quality,
     sketches, spending, trends,
 )
 from cardwise.plans.catalog import CARD_SOURCES, card_warehouse, publish_tables, rules_digest, warehouse_root
@@ -479,3 +479,8 @@ def branch_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.retention_by_cohort(card_warehouse(spark, source_dir).transactions)
+
+
+def customer_churn_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to stop using their card, in the last three known months and the next three."""
+    return churn.churn_scores(card_warehouse(spark, source_dir).transactions)

@@ -100,6 +100,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run, if it is there."""
+    fs_, p = _path(spark, path)
+    fs_.delete(p, True)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under a path (0 when it does not exist)."""
     fs_, p = _path(spark, path)
