@@ -226,6 +226,22 @@ def test_audit_of_a_replica_with_shifted_records(spark):
     assert all(r.offset == offsets[r.page_id] for r in got if r.page_id in (6, 7, 8))
 
 
+def test_equal_archives_are_known_by_their_roots(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, "u", "x" * 9000) for i in range(90)] + [(None, None, None)] * 2, "page_id long, url string, html string")
+    monkeypatch.delattr(fixity, "_placed")  # records are not matched when the roots agree
+    assert fixity.audit(fixity.catalogue(pages), fixity.catalogue(pages.repartition(5))).count() == 0
+    assert fixity.audit(fixity.catalogue(pages.limit(0)), fixity.catalogue(pages.limit(0))).count() == 0
+
+
+def test_audit_with_one_empty_archive_or_a_late_difference(spark):
+    pages = spark.createDataFrame([(i, "u", "x" * 90_000) for i in range(60)], "page_id long, url string, html string")
+    whole = fixity.catalogue(pages).checkpoint()
+    assert {r.status for r in fixity.audit(whole, fixity.catalogue(pages.limit(0))).collect()} == {"missing"}
+    assert fixity.audit(fixity.catalogue(pages.limit(0)), whole).where("status = 'unexpected'").count() == 60
+    late = fixity.catalogue(pages.where("page_id != 50").withColumn("html", F.when(F.col("page_id") == 55, "cut").otherwise(F.col("html"))))
+    assert sorted((r.page_id, r.status) for r in fixity.audit(whole, late).collect()) == [(50, "missing"), (55, "altered")]
+
+
 def test_stages_keep_documents_that_share_an_id_or_have_none(spark, scratch):
     texts = [prose(900 + i, 40) for i in range(8)]
     ids = [None, None, None, 4, 4, 4, 5, 6]
