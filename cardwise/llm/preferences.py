@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.running import running_total
+from cardwise.session import shared_dir
 
 
 def format_preferences(turns: DataFrame) -> DataFrame:
@@ -17,22 +18,29 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     (``prompt``, ``chosen`` or ``rejected``), start (characters of the part before
     it), rendered and trained. Only the assistant's turns of completions are
     trained; all else is masked. A part is its rows in order of start. So even a
-    conversation that holds most turns of the table is spread over tasks.
+    conversation that holds most turns of the table is spread over tasks. Only keys,
+    digests and lengths are put in order; each text is dealt between tasks once.
 
-    Repeated rows count once; turns of one number follow each other by role and
-    text. NULL roles and texts are empty. Rows without a pair, or of neither side,
-    are left out. A pair with one side has no prompt; equal sides are all prompt.
+    Repeated rows count once; turns of one number follow each other by role, and those
+    of one role by the digest of their text. NULL roles and texts are empty. Rows
+    without a pair, or of neither side, are left out. A pair with one side has no
+    prompt; equal sides are all prompt. An empty table gives an empty result.
     """
-    rows = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin("chosen", "rejected")).select(
-        "pair_id", "side", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    rows = running_total(rows.withColumn("one", F.lit(1)), ["pair_id", "side", "turn", "role", "text"], "one", "place")
+    shared_dir(turns.sparkSession)
+    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    rendered = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
+    told = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin("chosen", "rejected")).select(
+        "pair_id", "side", "turn", role.alias("role"), F.sha2(F.to_json(F.struct(role.alias("role"), text.alias("text"))), 256).alias("told"),
+        rendered.alias("rendered"),
+    )
+    key = ["pair_id", "side", "turn", "role", "told"]
+    rows = told.select(*key, F.length("rendered").alias("size"), F.lit(1).alias("one")).distinct().checkpoint()
+    rows = running_total(rows, key, "one", "place")
     first = rows.groupBy("pair_id", "side").agg(F.min("place").alias("first"))
     rows = rows.join(first, ["pair_id", "side"]).withColumn("place", F.col("place") - F.col("first")).drop("first", "one")
-    told = F.sha2(F.to_json(F.struct("role", "text")), 256)
     parting = (
         rows.groupBy("pair_id", "place").agg(
-            F.count(F.lit(1)).alias("sides"), F.min(told).alias("low"), F.max(told).alias("high")
+            F.count(F.lit(1)).alias("sides"), F.min("told").alias("low"), F.max("told").alias("high")
         )
         .where((F.col("sides") < 2) | (F.col("low") != F.col("high")))
         .groupBy("pair_id").agg(F.min("place").alias("parting"))
@@ -42,14 +50,16 @@ def format_preferences(turns: DataFrame) -> DataFrame:
         rows.join(parting, "pair_id", "left")
         .where(~shared | (F.col("side") == "chosen"))
         .select(
-            "pair_id", F.when(shared, "prompt").otherwise(F.col("side")).alias("part"), "place",
-            F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n")).alias("rendered"),
+            *key, "place", "size", F.when(shared, "prompt").otherwise(F.col("side")).alias("part"),
             (~shared & (F.col("role") == "assistant")).alias("trained"),
         )
-        .withColumn("size", F.length("rendered"))
     )
     placed = running_total(parts, ["pair_id", "part", "place"], "size", "start")
     begun = placed.groupBy("pair_id", "part").agg(F.min("start").alias("begun"))
-    return placed.join(begun, ["pair_id", "part"]).select(
-        "pair_id", "part", (F.col("start") - F.col("begun")).alias("start"), "rendered", "trained"
+    placed = placed.join(begun, ["pair_id", "part"]).withColumn("start", F.col("start") - F.col("begun"))
+    # Turns may lack a number, so rows find their text by a digest of the whole key.
+    name = F.sha2(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}), 256).alias("name")
+    texts = told.select(name, "rendered").groupBy("name").agg(F.first("rendered").alias("rendered"))
+    return placed.select(name, "pair_id", "part", "start", "trained").join(texts, "name").select(
+        "pair_id", "part", "start", "rendered", "trained"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -107,6 +108,36 @@ def test_preferences_share_one_prompt(spark):
     }
 
 
+def test_preferences_equal_brute_force(spark):
+    # Made-up turns, some of them repeated, without a number or with that of another.
+    luck = random.Random(8)
+    turns = []
+    for pair in range(60):
+        begun = [(n, luck.choice(("user", "assistant", None)), luck.choice(("", "é\n", "b", None))) for n in range(luck.randrange(5))]
+        for side in ("chosen", "rejected")[: luck.choice((1, 2, 2, 2))]:
+            more = [(luck.choice((None, 5, 6)), luck.choice(("user", "assistant")), luck.choice("xyz")) for _ in range(luck.randrange(4))]
+            turns += [(pair, side, *turn) for turn in begun + more + more[:1]]
+    sides = {}
+    for pair, side, turn, role, text in turns:
+        sides.setdefault(pair, {}).setdefault(side, set()).add((-1 if turn is None else turn, role or "", text or ""))
+    wanted = {}
+    for pair, found in sides.items():
+        told = {side: [f"<|im_start|>{r}\n{t}<|im_end|>\n" for _, r, t in sorted(rows, key=lambda row: (
+            row[:2], hashlib.sha256(json.dumps({"role": row[1], "text": row[2]}, ensure_ascii=False, separators=(",", ":")).encode()).hexdigest()
+        ))] for side, rows in found.items()}
+        shared = len(os.path.commonprefix([told.get("chosen", []), told.get("rejected", [])]))
+        parts = {"prompt": told.get("chosen", [])[:shared]} | {side: rows[shared:] for side, rows in told.items()}
+        wanted |= {(pair, part): "".join(rows) for part, rows in parts.items() if rows}
+    table = spark.createDataFrame(turns, "pair_id int, side string, turn int, role string, text string")
+    got = {}
+    for r in sorted(preferences.format_preferences(table).collect(), key=lambda r: r.start):
+        before = got.get((r.pair_id, r.part), "")
+        assert r.start == len(before) and (not r.trained or r.rendered.startswith("<|im_start|>assistant"))
+        got[r.pair_id, r.part] = before + r.rendered
+    assert got == wanted
+    assert preferences.format_preferences(table.limit(0)).count() == 0
+
+
 def test_repetition_counts_equal_brute_force():
     luck = random.Random(5)
     for _ in range(200):
