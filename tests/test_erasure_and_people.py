@@ -8,7 +8,7 @@ import random
 import pytest
 
 from cardwise.operators.churn import churn_scores
-from cardwise.operators.double_entries import ERRORS, PERSON_COLUMNS, entered_twice
+from cardwise.operators.double_entries import ERRORS, PERSON_COLUMNS, candidates, entered_twice
 from cardwise.operators.erasure import erase_customers
 from cardwise.operators.warehouse import build_card_warehouse
 from cardwise.plans.catalog import card_warehouse, read_tables
@@ -92,6 +92,14 @@ def test_double_entries_equal_brute_force(spark):
     assert entered_twice(table.limit(0)).count() == 0
 
 
+def test_keys_of_double_entries_are_not_sent_to_the_driver(spark):
+    # Made-up texts: few enough to be broadcast themselves, but each gives over a hundred keys.
+    texts = spark.createDataFrame([("C1", "ann lee 1 elm street", 5), ("C2", "ann lee 1 elm stret", 5)], "id string, text string, pairs bigint")
+    met = candidates(texts)
+    assert [tuple(r) for r in met.collect()] == [("C1", "C2")]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def _ranked_right(rows, score):
     """Share of pairs of one who stopped and one who didn't in which the first scores higher; equal ones count half."""
     gone, stay = ([score(r) for r in rows if r.stopped is s] for s in (True, False))
