@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from cardwise.operators.warehouse import build_card_warehouse
+from cardwise.operators.conform import conform_transactions
+from cardwise.operators.warehouse import TRANSACTIONS, build_card_warehouse, check_table, key_versions
 from cardwise.plans.catalog import LOAD_STEPS, LoadStopped, current_version, load_card_warehouse, read_tables
 from tests.conftest import data_dir
 from tests.rows import branch, customer, raw, txn
@@ -100,3 +101,14 @@ def test_written_warehouse_equals_the_lazy_one(spark):
         b = sorted(map(tuple, getattr(written, name).select(*cols).collect()), key=repr)
         assert a == b, name
     assert sorted(map(tuple, lazy.summary.collect())) == sorted(map(tuple, written.summary.collect()))
+
+
+def test_only_repeated_keys_are_aggregated(spark):
+    # Made-up transactions: 1 stands once, 2 twice alike, 3 twice with another value.
+    rows = conform_transactions(raw(spark, "credit_records", [
+        txn(1, 1, 1), txn(2, 1, 1), txn(2, 1, 1), txn(3, 1, 1), txn(3, 1, 1, TRANSACTION_VALUE=2.0), txn(None, 1, 1),
+    ]))
+    found = {(r.transaction_id, r.single, r.records) for r in key_versions(rows, TRANSACTIONS).collect()}
+    assert found == {(2, True, 2), (3, False, 2)}
+    candidates, _, _ = check_table(rows, TRANSACTIONS)
+    assert sorted((r.transaction_id, r.records) for r in candidates.collect()) == [(1, 1), (2, 2)]
