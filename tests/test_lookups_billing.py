@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from cardwise.operators.billing import format_statements, monthly_statements, statement_due_dates
-from cardwise.operators.lookups import customer_by_phone, transactions_by_period, validate_requests
+from cardwise.operators.lookups import (
+    customer_by_phone, statement_lines_for_requests, transactions_by_period, validate_requests,
+)
 from cardwise.operators.warehouse import build_card_warehouse
 from tests.rows import branch, customer, raw, txn
 
@@ -66,6 +68,25 @@ def test_period_lookup_bounds_are_inclusive(spark):
     assert got[0].listing_date == "02/03/2018"
 
 
+def test_lines_are_sorted_once_however_many_requests_ask_for_them(spark):
+    """One request for a card and forty for another: each gets its lines in order, and only lines are sorted."""
+    wh = _warehouse(spark)
+    asked = [_request(1, card="4900000000000002"), *[_request(i) for i in range(2, 42)], _request(42, month="5"), _request(43, zip="1")]
+    reqs = raw(spark, "lookup_requests", asked)
+
+    def per_request(df):
+        found = {}
+        for r in df.collect():
+            found.setdefault(r.request_id, []).append(r.transaction_id)
+        plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+        sorts = [line for line in plan if " Sort [" in line and ", true" in line]
+        assert sorts and not any("request_id" in line for line in sorts)
+        return found
+
+    lines = statement_lines_for_requests(reqs, wh.transactions, wh.customers, wh.branches)
+    assert per_request(lines) == {1: [4]} | {i: [1, 2, 3] for i in [*range(2, 42), 43]}
+
+
 def test_statement_header_sum_and_text(spark):
     wh = _warehouse(spark)
     st = monthly_statements(wh.transactions, wh.customers, wh.branches)
