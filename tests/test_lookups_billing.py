@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cardwise.operators.billing import format_statements, monthly_statements, statement_due_dates
 from cardwise.operators.lookups import (
-    customer_by_phone, statement_lines_for_requests, transactions_by_period, validate_requests,
+    customer_by_phone, statement_lines_for_requests, transactions_by_period, transactions_by_zip_month, validate_requests,
 )
 from cardwise.operators.warehouse import build_card_warehouse
 from tests.rows import branch, customer, raw, txn
@@ -85,6 +85,8 @@ def test_lines_are_sorted_once_however_many_requests_ask_for_them(spark):
 
     lines = statement_lines_for_requests(reqs, wh.transactions, wh.customers, wh.branches)
     assert per_request(lines) == {1: [4]} | {i: [1, 2, 3] for i in [*range(2, 42), 43]}
+    listing = transactions_by_zip_month(reqs, wh.transactions, wh.customers)
+    assert per_request(listing) == {i: [3, 1, 2, 4] for i in range(1, 42)}
 
 
 def test_statement_header_sum_and_text(spark):
