@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwise.operators.conform import conform_transactions
-from cardwise.operators.warehouse import TRANSACTIONS, build_card_warehouse, check_table, key_versions
+from cardwise.operators.warehouse import TRANSACTIONS, build_card_warehouse, check_references, check_table, key_versions
 from cardwise.plans.catalog import LOAD_STEPS, LoadStopped, current_version, load_card_warehouse, read_tables
 from tests.conftest import data_dir
 from tests.rows import branch, customer, raw, txn
@@ -112,3 +113,23 @@ def test_only_repeated_keys_are_aggregated(spark):
     assert found == {(2, True, 2), (3, False, 2)}
     candidates, _, _ = check_table(rows, TRANSACTIONS)
     assert sorted((r.transaction_id, r.records) for r in candidates.collect()) == [(1, 1), (2, 2)]
+
+
+def test_references_are_checked_without_dealing_out_transactions(spark, scratch):
+    """More customers than Spark would broadcast: transactions meet only the references that are missing."""
+    customers = spark.range(3_000_000).selectExpr("cast(id as int) ssn")
+    branches = spark.range(10).selectExpr("cast(id as int) branch_code")
+    rows = [txn(1, 5, 3), txn(2, 3_000_001, 3), txn(3, None, 11), txn(4, None, None), txn(5, 3_000_001, 11)]
+    records = conform_transactions(raw(spark, "credit_records", rows)).withColumn("records", F.lit(1))
+
+    def keep(missing, name):
+        missing.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    loaded, orphans = check_references(records, customers, branches, keep)
+    assert sorted(r.transaction_id for r in loaded.collect()) == [1, 4]
+    assert sorted((r.key_value, r.rule) for r in orphans.collect()) == [
+        (2, "foreign_key:cust_ssn"), (3, "foreign_key:branch_code"), (5, "foreign_key:branch_code"), (5, "foreign_key:cust_ssn"),
+    ]
+    for table in (loaded, orphans):
+        assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
