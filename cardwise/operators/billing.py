@@ -37,18 +37,15 @@ def _unpack(packed):
 def monthly_statements(t: DataFrame, c: DataFrame, b: DataFrame) -> DataFrame:
     """Statements per card, year and month: line count, payment due and header.
 
-    Lines are transactions with a card, a date key, a loaded customer and a loaded
-    branch; only key columns meet the big joins (semi-joins). The aggregation
-    keeps the first line's (customer, branch) with ``min_by`` over packed longs, so
-    it is a hash aggregation that combines map-side even for a card with a very
-    large share of all lines; the header details are joined to one row per
-    statement afterwards.
+    Lines are transactions with a card, a date key, a customer and a branch. ``t``
+    holds loaded transactions: the load keeps back those whose customer or branch
+    is not in ``c`` or ``b``, so lines need not be dealt out by customer to look
+    them up again. The aggregation keeps the first line's (customer, branch) with
+    ``min_by`` over packed longs, so it is a hash aggregation that combines map-side
+    even for a card with a very large share of all lines; the header details are
+    joined to one row per statement afterwards.
     """
-    lines = (
-        t.where(F.col("cust_cc_no").isNotNull() & F.col("timeid").isNotNull())
-        .join(c.select(F.col("ssn").alias("cust_ssn")), "cust_ssn", "left_semi")
-        .join(b.select("branch_code"), "branch_code", "left_semi")
-    )
+    lines = t.dropna(subset=["cust_cc_no", "timeid", "cust_ssn", "branch_code"])
     first_line = _pack(F.col("timeid").cast("int"), F.col("transaction_id"))
     header_keys = _pack(F.col("cust_ssn"), F.col("branch_code"))
     statements = lines.groupBy(

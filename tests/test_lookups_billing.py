@@ -109,6 +109,19 @@ def test_statement_header_sum_and_text(spark):
     assert due == {"02": "2018/03/08", "12": "2019/01/05"}
 
 
+def test_statement_lines_are_not_dealt_out_by_customer(spark):
+    """Also with more customers than Spark would broadcast, lines are shuffled by card and month only."""
+    wh = _warehouse(spark)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.createDataFrame(wh.transactions.collect(), wh.transactions.schema)
+        plan = monthly_statements(lines, wh.customers, wh.branches)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "hashpartitioning(cust_cc_no" in plan and "hashpartitioning(cust_ssn" not in plan
+
+
 def test_due_date_in_leap_year(spark):
     df = spark.createDataFrame([("c", "2020", "02")], "cust_cc_no string, year string, month string")
     assert statement_due_dates(df).first().due_date == "2020/03/07"
