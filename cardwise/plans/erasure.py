@@ -17,7 +17,7 @@ from cardwise.sources.raw import table_path
 def warehouse_without(spark: SparkSession, source_dir: str, edits: DataFrame, requests: DataFrame) -> str:
     """Load the raw card records and write them, and ``edits``, without the customers in ``requests``; returns the folder.
 
-    The load that still holds these customers is this run's own and is deleted at its end,
+    The load that still holds these customers, and the requests, are this run's own and deleted at its end,
     also when a step fails, so no version of the returned tables ever shows them. Warehouses
     that other jobs wrote from the same records are not touched: their owner deletes them.
     """
@@ -25,7 +25,10 @@ def warehouse_without(spark: SparkSession, source_dir: str, edits: DataFrame, re
     place = f"{shared_dir(spark)}/erasures/{uuid.uuid4().hex}"
     loading, target = f"{place}/loading", f"{place}/warehouse"
     try:
-        wh, log = erase_customers(read_tables(spark, load_card_warehouse(spark, source_dir, loading)), edits, requests)
+        # Written down, the requests have a size that Spark knows: while they are few, no table is dealt out by customer.
+        requests.select("ssn").where("ssn is not null").distinct().write.parquet(f"{loading}/requests")
+        asked = spark.read.parquet(f"{loading}/requests")
+        wh, log = erase_customers(read_tables(spark, load_card_warehouse(spark, source_dir, loading)), edits, asked)
         write_tables(wh, target, files_per_month(spark, fs.total_bytes(spark, table_path(source_dir, "credit_records"))))
         log.write.parquet(f"{target}/edits")
     finally:

@@ -11,7 +11,8 @@ from cardwise.operators.churn import churn_scores
 from cardwise.operators.double_entries import ERRORS, PERSON_COLUMNS, candidates, entered_twice
 from cardwise.operators.erasure import erase_customers
 from cardwise.operators.warehouse import build_card_warehouse
-from cardwise.plans.catalog import card_warehouse, read_tables
+from cardwise.plans import erasure
+from cardwise.plans.catalog import card_warehouse, read_tables, write_tables
 from cardwise.plans.erasure import warehouse_without
 from cardwise.plans.reports import customer_churn_scores
 from tests.conftest import data_dir
@@ -56,6 +57,19 @@ def test_no_version_keeps_the_erased(spark):
     assert [name for name in os.listdir(place) if not name.startswith(".")] == ["warehouse"]
 
 
+def test_few_requests_in_a_large_table_do_not_deal_out_transactions(spark, monkeypatch):
+    plans = []
+
+    def write(wh, target, files):
+        plans.append(wh.transactions._jdf.queryExecution().executedPlan().toString())
+        write_tables(wh, target, files)
+
+    monkeypatch.setattr(erasure, "write_tables", write)
+    requests = spark.range(3_000_000).selectExpr("id as ssn").where("ssn % 1000000 = 7")
+    warehouse_without(spark, data_dir("sf0.001"), spark.createDataFrame([], EDITS), requests)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
