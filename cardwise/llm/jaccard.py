@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwise.llm.resident import let_go
 from cardwise.llm.written import Written
 from cardwise.operators.components import connected_components
-from cardwise.session import shared_dir
+from cardwise.session import brief_shuffles, shared_dir
 
 WORDS = 5
 #: Documents link from this similarity on, in percent.
@@ -217,35 +217,36 @@ def near_duplicates(documents: DataFrame, similar: int = SIMILAR) -> DataFrame:
     component only through equal texts. An empty table gives an empty result.
     """
     shared_dir(documents.sparkSession)
-    summaries = _summaries(documents).checkpoint()
-    commonness = _commonness(summaries.where(F.col("part").isNotNull()))
-    sized = summaries.where(F.col("part").isNull()).select("doc_id", "n_shingles", "digest")
-    classes = sized.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("node")
-    ).checkpoint()
-
-    entries = Written(_prefixes(documents, commonness, similar))
-    shared = entries.rows.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
-    one_of_each = classes.select(F.col("node").alias("doc_id"), "n_shingles")
-    lists = entries.rows.join(shared, "shingle").join(one_of_each, "doc_id").groupBy(
-        "shingle", F.col("doc_id").alias("node"), "n_shingles"
-    ).agg(F.min("place").alias("place")).checkpoint()
-    entries.remove()
-    alike = ["size", "low", "mix", "total"]
-    distinct = (
-        lists.groupBy("shingle").agg(
-            F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mix"),
-            F.sum(F.pmod(F.hash("node"), F.lit(1 << 30))).alias("total"),
+    with brief_shuffles(documents.sparkSession):
+        summaries = _summaries(documents).checkpoint()
+        commonness = _commonness(summaries.where(F.col("part").isNotNull()))
+        sized = summaries.where(F.col("part").isNull()).select("doc_id", "n_shingles", "digest")
+        classes = sized.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles").agg(
+            F.min("doc_id").alias("node")
+        ).checkpoint()
+
+        entries = Written(_prefixes(documents, commonness, similar))
+        shared = entries.rows.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
+        one_of_each = classes.select(F.col("node").alias("doc_id"), "n_shingles")
+        lists = entries.rows.join(shared, "shingle").join(one_of_each, "doc_id").groupBy(
+            "shingle", F.col("doc_id").alias("node"), "n_shingles"
+        ).agg(F.min("place").alias("place")).checkpoint()
+        entries.remove()
+        alike = ["size", "low", "mix", "total"]
+        distinct = (
+            lists.groupBy("shingle").agg(
+                F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mix"),
+                F.sum(F.pmod(F.hash("node"), F.lit(1 << 30))).alias("total"),
+            )
+            .where(F.col("size") > 1).groupBy(*alike).agg(
+                F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight")
+            ).select("shingle", "weight")
         )
-        .where(F.col("size") > 1).groupBy(*alike).agg(
-            F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight")
-        ).select("shingle", "weight")
-    )
-    lists = lists.join(distinct, "shingle").checkpoint()
-    common = lists.groupBy("node").agg(F.sum("weight").alias("common"))
-    lists = lists.drop("weight").join(common, "node").checkpoint()
-    texts = _texts(documents, lists.select(F.col("node").alias("doc_id")).distinct()).checkpoint()
-    component = _joined(lists, texts, similar)
+        lists = lists.join(distinct, "shingle").checkpoint()
+        common = lists.groupBy("node").agg(F.sum("weight").alias("common"))
+        lists = lists.drop("weight").join(common, "node").checkpoint()
+        texts = _texts(documents, lists.select(F.col("node").alias("doc_id")).distinct()).checkpoint()
+        component = _joined(lists, texts, similar)
 
     named = classes.select("digest", "node").join(component, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")

@@ -7,9 +7,11 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -191,6 +193,23 @@ def test_similarity_join_equals_brute_force(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_similarity_join_leaves_no_shuffle_files(spark):
+    def files():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {f.name for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*")}
+
+    earlier, setting = files(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    rows = [(i, changed(prose(7, 100), [i]), "a") for i in range(20)]
+    before = spark.conf.get(setting)
+    grouped = jaccard.near_duplicates(spark.createDataFrame(rows, DOCUMENTS))
+    until = time.monotonic() + 20  # Spark deletes them in the background
+    while files() - earlier and time.monotonic() < until:
+        time.sleep(0.1)
+    assert files() <= earlier
+    assert spark.conf.get(setting) == before
+    assert {r.component_id for r in grouped.collect()} == {0}
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     luck = np.random.default_rng(2)
     data = {i: luck.normal(size=8).astype(float).tolist() for i in range(60)}
